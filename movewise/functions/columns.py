@@ -37,6 +37,11 @@ def split_list(c: Column | str) -> Column:
     ).otherwise(F.split(c, ",", -1))
 
 
+def _format(c: Column, pattern: str) -> Column:
+    """format_number with a DecimalFormat pattern (half-even rounding of the exact double)."""
+    return F.call_function("format_number", c, F.lit(pattern))
+
+
 def integer_text(c: Column | str) -> Column:
     """Round half to even and print with comma thousands: 1234567.5 -> '1,234,568'."""
     return F.format_number(col_of(c), 0)
@@ -44,7 +49,7 @@ def integer_text(c: Column | str) -> Column:
 
 def percent_text(c: Column | str) -> Column:
     """A fraction as a percent with one decimal: 0.0625 -> '6.2%'."""
-    return F.concat(F.format_number(col_of(c) * F.lit(100.0), "0.0"), F.lit("%"))
+    return F.concat(_format(col_of(c) * F.lit(100.0), "0.0"), F.lit("%"))
 
 
 def metric_text(value: Column | str, type_: Column | str) -> Column:
@@ -68,7 +73,7 @@ def tick_text(value: Column | str, type_: Column | str) -> Column:
     value, type_ = col_of(value), col_of(type_)
     return (
         F.when(value.isNull(), F.lit(None).cast("string"))
-        .when(type_ == "percent", F.concat(F.format_number(value.cast("double"), "0.0"), F.lit("%")))
+        .when(type_ == "percent", F.concat(_format(value.cast("double"), "0.0"), F.lit("%")))
         .when(type_ == "currency", F.concat(F.lit("$"), integer_text(value.cast("double"))))
         .otherwise(integer_text(value.cast("double")))
     )

@@ -95,3 +95,18 @@ class Inputs:
         from movewise.operators.resolve import origin_of_code
 
         return origin_of_code(self.postal, DEFAULT_ORIGIN_CODE)
+
+    @cached_property
+    def medians(self) -> dict[str, float | None]:
+        from movewise.operators.resolve import feature_medians
+
+        return feature_medians(self.areas, self.catalog)
+
+    def with_requests(self, requests: DataFrame) -> "Inputs":
+        """The same inputs with another requests table (e.g. one micro-batch)."""
+        other = Inputs(self.spark, self.tables_dir)
+        for name in ("catalog_df", "catalog", "areas", "postal", "survey", "names", "shapes", "medians"):
+            if name in self.__dict__:
+                other.__dict__[name] = self.__dict__[name]
+        other.__dict__["requests"] = requests
+        return other

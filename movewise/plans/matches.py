@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from movewise.functions.columns import metric_text
 from movewise.operators import matching, scoring
-from movewise.operators.resolve import attach_origins, feature_medians, validate_requests
+from movewise.operators.resolve import attach_origins, validate_requests
 from movewise.operators.scoring import Preference
 from movewise.plans.common import Inputs, write_result
 from movewise.sources.catalog import Catalog
@@ -110,8 +110,7 @@ def valid_requests(inp: Inputs) -> DataFrame:
 
 
 def signature_requests(inp: Inputs, positive_logs: bool = True) -> DataFrame:
-    medians = feature_medians(inp.areas, inp.catalog)
-    sig = matching.request_signatures(valid_requests(inp), inp.catalog, medians)
+    sig = matching.request_signatures(valid_requests(inp), inp.catalog, inp.medians)
     return sig.withColumn("_need", matching.signature_requirement(inp.catalog, positive_logs))
 
 
