@@ -100,6 +100,12 @@ def rank_weights_py(n: int) -> list[float]:
     return [w / total for w in raw]
 
 
+def log10_target(c: Column | str) -> Column:
+    """log10 of a target, with log10(0) = -infinity (Spark's log10 gives NULL there)."""
+    c = col_of(c)
+    return F.when(c == 0, F.lit(float("-inf"))).otherwise(F.log10(c))
+
+
 def round_half_even_step(c: Column | str, step: float) -> Column:
     """round(c / step) * step with halves to even."""
     return F.bround(col_of(c) / F.lit(float(step)), 0) * F.lit(float(step))

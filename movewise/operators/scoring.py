@@ -13,6 +13,7 @@ scan-filter-project stage.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -99,9 +100,7 @@ def continuous_scores(areas: DataFrame, catalog: Catalog, prefs: list[Preference
         else:
             t = p.target_num
             if mode == "log":
-                import math
-
-                t = math.log10(t)
+                t = -math.inf if t == 0 else (math.log10(t) if t > 0 else math.nan)
             ts = scaled_py(t, lo, hi) if lo is not None else None
             s = F.lit(1.0) - F.abs(F.lit(ts) - mm)
         term = F.lit(w) * s
