@@ -8,10 +8,10 @@ depends only on the data, never on partition order or executor timing, so a
 retried task or a lost executor gives the same seeds.  The seeds for k are the
 first k of one sequence, so one seeding pass serves every k.
 
-Lloyd rounds for all k run together: each round is one pass that assigns every
-point to its nearest centroid for each k (centroids are a handful of literals
-in the projection) and sums coordinates per (k, cluster) with map-side partial
-aggregation.  Only the k x dims centroid table returns to the driver.
+Lloyd rounds for all k run together: each round is one pass in which every
+partition assigns its points to the nearest centroid for each k and sums them
+per cluster with NumPy, emitting a single row; one global aggregate adds the
+rows.  Only the k x dims centroid table returns to the driver.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -78,36 +79,77 @@ def _nearest(dims: list[str], cents: np.ndarray) -> Column:
     return F.array_min(F.array(*cands))
 
 
+def _round_kernel(dims: list[str], cents: dict[int, np.ndarray]):
+    """Per partition: nearest centroid for every k and the per-cluster counts and sums.
+
+    Emits one row per partition with flat columns n_k_j and s_k_j_i, so the
+    partitions combine in one global sum.  Ties go to the lower centroid index.
+    """
+    names = _round_columns(dims, cents)
+
+    def run(batches):
+        acc = np.zeros(len(names))
+        for pdf in batches:
+            x = pdf[dims].to_numpy(dtype=np.float64)
+            if not len(x):
+                continue
+            pos = 0
+            for k, c in sorted(cents.items()):
+                d2 = ((x[:, None, :] - c[None, :, :]) ** 2).sum(-1)
+                a = d2.argmin(1)
+                counts = np.bincount(a, minlength=len(c))
+                sums = np.zeros((len(c), len(dims)))
+                np.add.at(sums, a, x)
+                for j in range(len(c)):
+                    acc[pos] += counts[j]
+                    acc[pos + 1 : pos + 1 + len(dims)] += sums[j]
+                    pos += 1 + len(dims)
+        yield pd.DataFrame([acc], columns=names)
+
+    return run
+
+
+def _round_columns(dims: list[str], cents: dict[int, np.ndarray]) -> list[str]:
+    names = []
+    for k, c in sorted(cents.items()):
+        for j in range(len(c)):
+            names.append(f"n_{k}_{j}")
+            names += [f"s_{k}_{j}_{i}" for i in range(len(dims))]
+    return names
+
+
 def lloyd(
     points: DataFrame, dims: list[str], starts: dict[int, np.ndarray], max_iter: int = MAX_ITER, tol: float = TOL
 ) -> dict[int, KMeansModel]:
-    """Lloyd rounds for every k in ``starts`` together; one aggregate pass per round.
-
-    A k stops once its centroids move less than ``tol`` times the mean
-    per-dimension variance (squared shift summed over centroids).  An empty
-    cluster keeps its previous centroid.
+    """Lloyd rounds for every k in ``starts`` together; one pass over the points per round.
+
+    Each pass assigns points to centroids and sums them per cluster inside
+    the partitions (vectorised NumPy over Arrow batches); the partitions'
+    single rows of sums are added in one global aggregate.  A k stops moving
+    once its centroids shift less than ``tol`` times the mean per-dimension
+    variance (squared shift summed over centroids).  An empty cluster keeps
+    its previous centroid.
     """
     var = points.agg(*[F.var_pop(d).alias(d) for d in dims]).first()
     threshold = tol * float(np.mean([var[d] or 0.0 for d in dims]))
     cents = {k: np.array(c, dtype=float) for k, c in starts.items()}
     done = {k: False for k in cents}
     iters = {k: 0 for k in cents}
+    xs = points.select(*dims)
     for _ in range(max_iter):
-        live = [k for k in cents if not done[k]]
+        live = {k: c for k, c in cents.items() if not done[k]}
         if not live:
             break
-        stats = _cluster_sums(points, dims, {k: cents[k] for k in live}).collect()
-        sums = {k: np.zeros_like(cents[k]) for k in live}
-        counts = {k: np.zeros(len(cents[k])) for k in live}
-        for r in stats:
-            k, j = r["k"], r["cluster"]
-            counts[k][j] = r["n"]
-            sums[k][j] = [r[f"s_{d}"] for d in dims]
-        for k in live:
-            new = cents[k].copy()
-            nz = counts[k] > 0
-            new[nz] = sums[k][nz] / counts[k][nz][:, None]
-            shift = float(((new - cents[k]) ** 2).sum())
+        names = _round_columns(dims, live)
+        schema = ", ".join(f"{n} double" for n in names)
+        r = xs.mapInPandas(_round_kernel(dims, live), schema).agg(*[F.sum(n).alias(n) for n in names]).first()
+        for k, c in live.items():
+            new = c.copy()
+            for j in range(len(c)):
+                n = r[f"n_{k}_{j}"] or 0.0
+                if n > 0:
+                    new[j] = [r[f"s_{k}_{j}_{i}"] / n for i in range(len(dims))]
+            shift = float(((new - c) ** 2).sum())
             cents[k] = new
             iters[k] += 1
             if shift <= threshold:
@@ -120,14 +162,6 @@ def lloyd(
     return out
 
 
-def _cluster_sums(points: DataFrame, dims: list[str], cents: dict[int, np.ndarray]) -> DataFrame:
-    per_k = F.array(*[F.struct(F.lit(k).alias("k"), _nearest(dims, c)["cluster"].alias("cluster")) for k, c in cents.items()])
-    exploded = points.select(*dims, F.explode(per_k).alias("a"))
-    return exploded.groupBy(F.col("a.k").alias("k"), F.col("a.cluster").alias("cluster")).agg(
-        F.count(F.lit(1)).alias("n"), *[F.sum(d).alias(f"s_{d}") for d in dims]
-    )
-
-
 def inertia(points: DataFrame, dims: list[str], cents: dict[int, np.ndarray]) -> dict[int, float]:
     """Within-cluster sum of squared distances for each k."""
     row = points.agg(*[F.sum(_nearest(dims, c)["d2"]).alias(f"k{k}") for k, c in cents.items()]).first()
