@@ -519,13 +519,185 @@ SELECT l.zip, CAST(count(*) AS BIGINT) AS n_lines, CAST(count(DISTINCT l.fips) A
 FROM links l GROUP BY l.zip
 """
 
+QUANTILE_BANDS = f"""
+WITH {CATALOG_CTE}, {AREAS_CTE},
+v AS (
+  SELECT a.fips, a.feature, a.x * CASE WHEN c.direction = 'negative' THEN -1 ELSE 1 END AS v, c.bands
+  FROM along a JOIN cat c ON c.feature = a.feature WHERE c.tick_text IS NULL AND c.bands IS NOT NULL
+),
+sorted AS (SELECT feature, list_sort(list(v)) AS vals, any_value(bands) AS b FROM v GROUP BY feature),
+edges AS (
+  SELECT feature, list_transform(range(1, b), lambda i: vals[CAST(floor((len(vals) - 1) * i / b) AS BIGINT) + 1] + ((len(vals) - 1) * i / b - floor((len(vals) - 1) * i / b)) * (vals[CAST(ceil((len(vals) - 1) * i / b) AS BIGINT) + 1] - vals[CAST(floor((len(vals) - 1) * i / b) AS BIGINT) + 1])) AS e FROM sorted
+)
+SELECT v.fips, v.feature, CAST(1 + len(list_filter(e, lambda q: q < v.v)) AS INTEGER) AS band
+FROM v JOIN edges USING (feature)
+"""
+
+TARGET_SCORES = f"""
+WITH {AREAS_CTE},
+pop AS (SELECT fips, log10(population) AS v FROM areas WHERE population > 0),
+pst AS (SELECT min(v) AS lo, CASE WHEN max(v) = min(v) THEN 1e0 ELSE max(v) - min(v) END AS den FROM pop),
+home AS (SELECT fips, home_value AS v FROM areas WHERE home_value IS NOT NULL),
+hst AS (SELECT min(v) AS lo, CASE WHEN max(v) = min(v) THEN 1e0 ELSE max(v) - min(v) END AS den FROM home),
+lean AS (SELECT fips, leaning AS v FROM areas WHERE leaning IS NOT NULL),
+lst AS (SELECT min(v) AS lo, CASE WHEN max(v) = min(v) THEN 1e0 ELSE max(v) - min(v) END AS den FROM lean),
+lab AS (
+  SELECT (list_position(list_sort(list_distinct(opts)), 'Very low') - 1)
+         / CASE WHEN len(list_distinct(opts)) = 1 THEN 1e0 ELSE len(list_distinct(opts)) - 1e0 END AS t
+  FROM (SELECT CASE WHEN contains(options, '|') THEN string_split(options, '|') ELSE string_split(options, ',') END AS opts
+        FROM feature_catalog WHERE feature = 'leaning')
+)
+SELECT fips, 'population' AS feature, 1 - abs((log10(10000e0) - lo) / den - (v - lo) / den) AS score FROM pop, pst
+UNION ALL
+SELECT fips, 'home_value', 1 - abs((250000e0 - lo) / den - (v - lo) / den) FROM home, hst
+UNION ALL
+SELECT fips, 'leaning', 1 - abs(t - (v - lo) / den) FROM lean, lst, lab
+"""
+
+BANDED_SCORES = f"""
+WITH {CATALOG_CTE}, {AREAS_CTE},
+complete AS (
+  SELECT fips, median_income AS x1, -unemployment AS x2, population AS x3 FROM areas
+  WHERE median_income IS NOT NULL AND unemployment IS NOT NULL AND population IS NOT NULL
+),
+e AS (
+  SELECT quantile_cont(x1, [0.2, 0.4, 0.6, 0.8]) AS e1, quantile_cont(x2, [0.25, 0.5, 0.75]) AS e2 FROM complete
+),
+b AS (
+  SELECT fips, 1 + len(list_filter(e1, lambda q: q < x1)) AS b1, 1 + len(list_filter(e2, lambda q: q < x2)) AS b2,
+         1 + len(list_filter([1000e0, 10000e0, 50000e0, 200000e0], lambda q: q < x3)) AS b3
+  FROM complete, e
+)
+SELECT fips, ((21e0 / 41) * b1 + (13e0 / 41) * b2 + (7e0 / 41) * (5 - abs(3 + 1 - b3) * 5e0 / 5)) / 5 AS score FROM b
+"""
+
+CATALOG_PROBLEMS = f"""
+WITH {CATALOG_CTE},
+checks AS (
+  SELECT feature,
+    direction IS NULL OR direction NOT IN ('positive', 'negative', 'user') AS bad_direction,
+    tick_text IS NOT NULL AND (
+      NOT list_bool_and(list_transform(tick_text, lambda t: regexp_full_match(t, '\\s*[+-]?[0-9]+\\s*')))
+      OR EXISTS (SELECT 1 FROM range(2, len(tick_text) + 1) r(i)
+                 WHERE NOT (TRY_CAST(tick_text[i] AS BIGINT) > TRY_CAST(tick_text[i - 1] AS BIGINT)))) AS bad_ticks,
+    tick_text IS NOT NULL AND (bands IS NULL OR bands <> len(tick_text) + 1) AS ticks_vs_bands,
+    opts IS NOT NULL AND (bands IS NULL OR bands <> len(opts)) AS options_vs_bands,
+    direction = 'user' AND opts IS NOT NULL AND len(opts) < 3 AS no_default,
+    bands IS NULL AS no_bands
+  FROM cat
+)
+UNPIVOT (SELECT * FROM checks) ON bad_direction, bad_ticks, ticks_vs_bands, options_vs_bands, no_default, no_bands
+INTO NAME problem VALUE hit
+"""
+
+CATALOG_PROBLEMS = f"SELECT feature, problem FROM ({CATALOG_PROBLEMS}) WHERE hit"
+
+AREA_SHAPE_SUMMARY = """
+WITH parsed AS (
+  SELECT shape_id, layer, name, geometry_type, TRY_CAST(geometry AS JSON) AS g FROM area_shapes
+),
+typed AS (
+  SELECT *, json_extract_string(g, '$.type') AS t FROM parsed
+),
+polys AS (
+  SELECT *,
+    CASE WHEN t = geometry_type AND t = 'Polygon' THEN [TRY_CAST(json_extract(g, '$.coordinates') AS DOUBLE[][][])]
+         WHEN t = geometry_type AND t = 'MultiPolygon' THEN TRY_CAST(json_extract(g, '$.coordinates') AS DOUBLE[][][][])
+    END AS p
+  FROM typed
+),
+flat AS (SELECT *, flatten(p) AS rings FROM polys),
+pts AS (SELECT *, flatten(rings) AS points FROM flat)
+SELECT shape_id, layer, name, geometry_type,
+       CAST(len(p) AS INTEGER) AS n_polygons, CAST(len(rings) AS INTEGER) AS n_rings, CAST(len(points) AS INTEGER) AS n_points,
+       list_min(list_transform(points, lambda q: q[1])) AS min_lon, list_max(list_transform(points, lambda q: q[1])) AS max_lon,
+       list_min(list_transform(points, lambda q: q[2])) AS min_lat, list_max(list_transform(points, lambda q: q[2])) AS max_lat
+FROM pts
+"""
+
+AXIS_MARKERS = f"""
+WITH {CATALOG_CTE}, {AREAS_CTE}, {SUMMARY_CTE}, {POSTAL_CTE},
+origin AS (SELECT arg_min(fips, line_no) AS fips FROM links WHERE zip = '01001'),
+o AS (SELECT a.feature, a.x FROM along a WHERE a.fips = (SELECT fips FROM origin))
+SELECT axes.feature, 'origin' AS kind, CASE WHEN axis_mode = 'log' THEN log10(o.x) ELSE o.x END AS x, CAST(NULL AS VARCHAR) AS label
+FROM axes JOIN o USING (feature)
+UNION ALL
+SELECT axes.feature, 'tick', log10(CAST(t AS DOUBLE)),
+       CASE WHEN axes.type = 'percent' THEN format('{{:.1f}}%', CAST(t AS DOUBLE))
+            WHEN axes.type = 'currency' THEN '$' || format('{{:,}}', CAST(t AS BIGINT))
+            ELSE format('{{:,}}', CAST(t AS BIGINT)) END
+FROM axes, unnest(axes.tick_text) AS u(t) WHERE axis_mode = 'log'
+"""
+
+FEATURE_MAP_LAYER = f"""
+WITH {CATALOG_CTE}, {AREAS_CTE}, {SUMMARY_CTE}, {POSTAL_CTE},
+origin AS (SELECT arg_min(fips, line_no) AS fips FROM links WHERE zip = '01001'),
+names AS (SELECT fips, arg_max(name, line_no) AS name FROM area_names GROUP BY fips),
+ranges AS (
+  SELECT feature, CASE WHEN n > 0 THEN greatest(mn, 2.5e0 * p10 - 1.5e0 * p90) END AS lo,
+         CASE WHEN n > 0 THEN least(mx, 2.5e0 * p90 - 1.5e0 * p10) END AS hi FROM summary
+),
+tracts AS (SELECT shape_id AS fips, geometry FROM area_shapes WHERE layer = 'tract')
+SELECT r.feature, t.fips, nm.name, a.x AS value,
+       CASE WHEN a.x IS NULL THEN NULL ELSE least(greatest(a.x, r.lo), r.hi) END AS shown,
+       CASE WHEN t.fips = (SELECT fips FROM origin) THEN 'origin' ELSE 'other' END AS role, t.geometry
+FROM tracts t CROSS JOIN ranges r
+LEFT JOIN along a ON a.fips = t.fips AND a.feature = r.feature
+LEFT JOIN names nm ON nm.fips = t.fips
+"""
+
 TOP_MATCH_DETAILS = f"""
 WITH top AS ({TOP_MATCHES_BATCH}),
 {CATALOG_CTE}, {AREAS_CTE}
-SELECT t.request_id, t.rank, t.fips, c.position, c.label AS metric, a.x AS value
+SELECT t.request_id, t.rank, t.fips, c.position, c.label AS metric, a.x AS value,
+       CASE WHEN a.x IS NULL THEN NULL
+            WHEN c.type IN ('percent', 'categorical') THEN format('{{:.1f}}%', a.x * 100)
+            WHEN c.type = 'currency' THEN '$' || format('{{:,.0f}}', a.x)
+            ELSE format('{{:,.0f}}', a.x) END AS text
 FROM top t CROSS JOIN cat c LEFT JOIN along a ON a.fips = t.fips AND a.feature = c.feature
 """
 
+BANDED_TOP_MATCHES_BATCH = f"""
+WITH {CATALOG_CTE}, {AREAS_CTE}, {POSTAL_CTE}, {STATUS_CTE}, {ORIGINS_CTE}, {PREFS_CTE},
+top_bands AS (SELECT max(bands) AS m FROM feature_catalog),
+pa AS (
+  SELECT p.request_id, p.priority, p.feature, p.n, p.weight, p.target_label, p.opts, c.bands, c.tick_text,
+         a.fips, a.x * CASE WHEN p.direction = 'negative' THEN -1 ELSE 1 END AS v
+  FROM prefs_t p JOIN cat c ON c.feature = p.feature JOIN along a ON a.feature = p.feature
+),
+comp AS (SELECT request_id, fips FROM pa GROUP BY request_id, fips HAVING count(v) = max(n)),
+pc AS (SELECT pa.* FROM pa JOIN comp USING (request_id, fips)),
+sorted AS (
+  SELECT request_id, feature, list_sort(list(v)) AS vals, any_value(bands) AS b, any_value(tick_text) AS tick_text
+  FROM pc GROUP BY request_id, feature
+),
+edges AS (
+  SELECT request_id, feature,
+         CASE WHEN tick_text IS NOT NULL THEN list_transform(tick_text, lambda t: CAST(t AS DOUBLE))
+              ELSE list_transform(range(1, b), lambda i: vals[CAST(floor((len(vals) - 1) * i / b) AS BIGINT) + 1] + ((len(vals) - 1) * i / b - floor((len(vals) - 1) * i / b)) * (vals[CAST(ceil((len(vals) - 1) * i / b) AS BIGINT) + 1] - vals[CAST(floor((len(vals) - 1) * i / b) AS BIGINT) + 1])) END AS e
+  FROM sorted
+),
+terms AS (
+  SELECT pc.request_id, pc.fips, pc.priority,
+         pc.weight * CASE
+           WHEN pc.opts IS NOT NULL AND list_position(pc.opts, pc.target_label) IS NOT NULL
+           THEN m - abs(list_position(pc.opts, pc.target_label) - (1 + len(list_filter(e, lambda q: q < pc.v)))) * m / pc.bands
+           ELSE 1 + len(list_filter(e, lambda q: q < pc.v)) END AS term
+  FROM pc JOIN edges USING (request_id, feature), top_bands
+),
+scored AS (SELECT request_id, fips, sum(term ORDER BY priority) / (SELECT m FROM top_bands) AS score FROM terms GROUP BY ALL),
+ok AS (SELECT s.request_id, s.k, o.origin_fips FROM status s JOIN origins o USING (request_id) WHERE s.status = 'ok'),
+ranked AS (
+  SELECT ok.request_id, sc.fips, sc.score, ok.k,
+         row_number() OVER (PARTITION BY ok.request_id ORDER BY round(sc.score, 9) DESC, sc.fips) AS rank
+  FROM ok JOIN scored sc ON sc.request_id = ok.request_id
+  WHERE ok.origin_fips IS NULL OR sc.fips <> ok.origin_fips
+)
+SELECT request_id, CAST(rank AS INTEGER) AS rank, ranked.fips, areas.name, score
+FROM ranked JOIN areas USING (fips) WHERE rank <= k
+"""
+
+
 #: Job name -> reference SQL.
 ORACLES = {
     "scan_area_features": AREA_FEATURES_CLEAN,
@@ -544,7 +716,6 @@ ORACLES = {
     "continuous_scores": CONTINUOUS_SCORES,
     "top_matches_one": TOP_MATCHES_ONE,
     "top_matches_batch": TOP_MATCHES_BATCH,
-    "stream_top_matches": TOP_MATCHES_BATCH,
     "origin_deltas": ORIGIN_DELTAS,
     "trim_economic_outliers": TRIMMED_ECONOMIC,
     "standardize_economic": STANDARDIZED_ECONOMIC,
@@ -559,6 +730,16 @@ ORACLES = {
     "directional_scores": DIRECTIONAL_SCORES,
     "fixed_bands": FIXED_BANDS,
     "option_codes": OPTION_CODES,
+    "quantile_bands": QUANTILE_BANDS,
+    "target_scores": TARGET_SCORES,
+    "banded_scores": BANDED_SCORES,
+    "validate_catalog": CATALOG_PROBLEMS,
+    "scan_area_shapes": AREA_SHAPE_SUMMARY,
+    "axis_markers": AXIS_MARKERS,
+    "feature_map_layer": FEATURE_MAP_LAYER,
+    "top_match_details": TOP_MATCH_DETAILS,
+    "banded_top_matches_batch": BANDED_TOP_MATCHES_BATCH,
+    "stream_top_matches": TOP_MATCHES_BATCH,
 }
 
 
