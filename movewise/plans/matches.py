@@ -127,18 +127,18 @@ def distinct_signatures(sig_requests: DataFrame, extra: list[str] | None = None)
 
 def continuous_candidates(inp: Inputs, sigs: DataFrame, n_sigs: int, sizes: matching.BlockSizes = matching.BlockSizes()) -> DataFrame:
     cat = inp.catalog
-    stats = matching.requirement_stats(
-        sigs.select("_need").distinct(), matching.mask_stats(inp.areas, cat), cat
+    stats = matching.collect_requirement_stats(
+        matching.requirement_stats(sigs.select("_need").distinct(), matching.mask_stats(inp.areas, cat), cat)
     )
-    params = matching.continuous_signature_params(sigs, cat, stats)
-    cols = cat.columns()
-    block = inp.areas.select("fips", "name", *cols)
+    block = inp.areas.select("fips", "name", *cat.columns())
     n_areas = inp.areas.count()
 
     def kernel(s, a):
-        return matching.continuous_kernel(s, a, cols)
+        return matching.continuous_kernel(s, a, cat, stats)
 
-    return matching.blocked_top_candidates(params, block, kernel, matching.CANDIDATE_SCHEMA, n_sigs, n_areas, sizes)
+    return matching.blocked_top_candidates(
+        matching.signature_rows(sigs), block, kernel, matching.CANDIDATE_SCHEMA, n_sigs, n_areas, sizes
+    )
 
 
 def top_matches_batch(inp: Inputs, sizes: matching.BlockSizes = matching.BlockSizes()) -> DataFrame:

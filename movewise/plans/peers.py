@@ -219,22 +219,22 @@ def recommend_batch(inp: Inputs, banded: bool = False, sizes: matching.BlockSize
     block = members.join(inp.areas.select("fips", "name", *cols), "fips", "left")
     n_block = members.count()
     if banded:
-        edges = matching.banded_set_edges(sigs.select("_need").distinct(), inp.areas, cat)
-        params = matching.banded_signature_params(sigs, cat, edges)
-        top = float(cat.max_bands)
+        edges = matching.collect_set_edges(
+            matching.banded_set_edges(sigs.select("_need").distinct(), inp.areas, cat), cat
+        )
 
         def kernel(s, a):
-            return matching.banded_kernel(s, a, cols, top, restrict="cluster")
+            return matching.banded_kernel(s, a, cat, edges, restrict="cluster")
 
     else:
-        stats = matching.requirement_stats(sigs.select("_need").distinct(), matching.mask_stats(inp.areas, cat), cat)
-        params = matching.continuous_signature_params(sigs, cat, stats).join(
-            sigs.select("sig_key", "cluster"), "sig_key"
+        stats = matching.collect_requirement_stats(
+            matching.requirement_stats(sigs.select("_need").distinct(), matching.mask_stats(inp.areas, cat), cat)
         )
 
         def kernel(s, a):
-            return matching.continuous_kernel(s, a, cols, restrict="cluster")
+            return matching.continuous_kernel(s, a, cat, stats, restrict="cluster")
 
+    params = matching.signature_rows(sigs, ["cluster"])
     cands = matching.blocked_top_candidates(params, block, kernel, matching.CANDIDATE_SCHEMA, n_sigs, n_block, sizes)
     return matching.rank_candidates(reqs.select("request_id", "k", "origin_fips", "sig_key"), cands)
 
@@ -256,14 +256,13 @@ def banded_top_matches_batch(inp: Inputs, sizes: matching.BlockSizes = matching.
     n_sigs = sigs.count()
     cat = inp.catalog
     cols = cat.columns()
-    edges = matching.banded_set_edges(sigs.select("_need").distinct(), inp.areas, cat)
-    params = matching.banded_signature_params(sigs, cat, edges)
-    top = float(cat.max_bands)
+    edges = matching.collect_set_edges(matching.banded_set_edges(sigs.select("_need").distinct(), inp.areas, cat), cat)
     block = inp.areas.select("fips", "name", *cols)
 
     def kernel(s, a):
-        return matching.banded_kernel(s, a, cols, top)
+        return matching.banded_kernel(s, a, cat, edges)
 
+    params = matching.signature_rows(sigs)
     cands = matching.blocked_top_candidates(
         params, block, kernel, matching.CANDIDATE_SCHEMA, n_sigs, inp.areas.count(), sizes
     )
