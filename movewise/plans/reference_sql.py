@@ -698,6 +698,18 @@ FROM ranked JOIN areas USING (fips) WHERE rank <= k
 """
 
 
+EXPLORE_FEATURES = f"""
+WITH {CATALOG_CTE}, {AREAS_CTE}, {SUMMARY_CTE}, {POSTAL_CTE},
+origin AS (SELECT arg_min(fips, line_no) AS fips FROM links WHERE zip = '01001'),
+o AS (SELECT a.feature, a.x FROM along a WHERE a.fips = (SELECT fips FROM origin))
+SELECT axes.feature, CAST(n AS BIGINT) AS n, mn AS min, mx AS max,
+       CASE WHEN n > 0 THEN greatest(mn, 2.5e0 * p10 - 1.5e0 * p90) END AS lo,
+       CASE WHEN n > 0 THEN least(mx, 2.5e0 * p90 - 1.5e0 * p10) END AS hi,
+       axis_mode, axis_start, axis_end, o.x AS origin_value
+FROM axes LEFT JOIN o USING (feature)
+"""
+
+
 #: Job name -> reference SQL.
 ORACLES = {
     "scan_area_features": AREA_FEATURES_CLEAN,
@@ -737,6 +749,7 @@ ORACLES = {
     "scan_area_shapes": AREA_SHAPE_SUMMARY,
     "axis_markers": AXIS_MARKERS,
     "feature_map_layer": FEATURE_MAP_LAYER,
+    "explore_features": EXPLORE_FEATURES,
     "top_match_details": TOP_MATCH_DETAILS,
     "banded_top_matches_batch": BANDED_TOP_MATCHES_BATCH,
     "stream_top_matches": TOP_MATCHES_BATCH,
