@@ -217,7 +217,7 @@ def recommend_batch(inp: Inputs, banded: bool = False, sizes: matching.BlockSize
     cat = inp.catalog
     cols = cat.columns()
     block = members.join(inp.areas.select("fips", "name", *cols), "fips", "left")
-    n_block = members.count()
+    n_block = members.groupBy("cluster").count().agg(F.max("count")).first()[0] or 0
     if banded:
         edges = matching.collect_set_edges(
             matching.banded_set_edges(sigs.select("_need").distinct(), inp.areas, cat), cat
@@ -235,7 +235,9 @@ def recommend_batch(inp: Inputs, banded: bool = False, sizes: matching.BlockSize
             return matching.continuous_kernel(s, a, cat, stats, restrict="cluster")
 
     params = matching.signature_rows(sigs, ["cluster"])
-    cands = matching.blocked_top_candidates(params, block, kernel, matching.CANDIDATE_SCHEMA, n_sigs, n_block, sizes)
+    cands = matching.blocked_top_candidates(
+        params, block, kernel, matching.CANDIDATE_SCHEMA, n_sigs, n_block, sizes, group="cluster"
+    )
     return matching.rank_candidates(reqs.select("request_id", "k", "origin_fips", "sig_key"), cands)
 
 

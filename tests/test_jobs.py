@@ -118,3 +118,11 @@ def test_odd_tables_nan_becomes_null(spark):
     areas = intake.scan_area_features_job(spark, scale_dir("odd"))
     nan_count = areas.select(sum(F.isnan(c).cast("int") for c in schemas.INDICATORS).alias("n")).first()["n"]
     assert (nan_count or 0) == 0
+
+
+def test_recommendations_do_not_depend_on_block_sizes(spark, tiny_dir):
+    inp = Inputs(spark, tiny_dir)
+    one_block = as_pandas(peers.recommend_batch(inp, sizes=matching.BlockSizes(signatures=10**6, areas=10**6)))
+    many_blocks = as_pandas(peers.recommend_batch(inp, sizes=matching.BlockSizes(signatures=300, areas=7)))
+    assert len(one_block) > 0
+    assert_same(many_blocks, one_block, digits=9)
