@@ -152,3 +152,51 @@ def scan_survey_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def read_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_named(spark, tables_dir, "requests")
+
+
+def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
+    """Write a table, replacing any previous one; CSV gets a header and keeps NULLs empty."""
+    writer = df.write.mode("overwrite")
+    if fmt == "csv":
+        writer.option("header", True).csv(path)
+    elif fmt == "parquet":
+        writer.parquet(path)
+    else:
+        raise ValueError(f"unsupported format {fmt!r}")
+
+
+_FEATURE_COLLECTION = T.StructType(
+    [
+        T.StructField(
+            "features",
+            T.ArrayType(
+                T.StructType(
+                    [
+                        T.StructField("id", T.StringType()),
+                        T.StructField("properties", T.MapType(T.StringType(), T.StringType())),
+                        T.StructField("geometry", T.StringType()),
+                    ]
+                )
+            ),
+        )
+    ]
+)
+
+
+def read_feature_collection(spark: SparkSession, path: str, layer: str, key: str = "id") -> DataFrame:
+    """GeoJSON feature collection files as shape rows (shape_id, layer, name, geometry_type, geometry).
+
+    ``key`` is ``id`` for features keyed by their id, or a property name such
+    as ``name`` for layers keyed by a property.  The geometry stays JSON text,
+    ready for :func:`parse_shapes`.
+    """
+    raw = spark.read.schema(_FEATURE_COLLECTION).option("multiLine", True).json(path)
+    feats = raw.select(F.explode("features").alias("f"))
+    shape_id = F.col("f.id") if key == "id" else F.col("f.properties")[key]
+    return feats.select(
+        shape_id.alias("shape_id"),
+        F.lit(layer).alias("layer"),
+        F.coalesce(F.col("f.properties")["name"], shape_id).alias("name"),
+        F.get_json_object("f.geometry", "$.type").alias("geometry_type"),
+        F.col("f.geometry").alias("geometry"),
+    )
