@@ -120,14 +120,19 @@ def trim(df: DataFrame, f: Fences, cols: list[str] = ECONOMIC) -> DataFrame:
 class Scaler:
     mean: dict[str, float]
     scale: dict[str, float]
+    n: int = 0
 
 
 def fit_scaler(df: DataFrame, cols: list[str] = ECONOMIC) -> Scaler:
-    """Means and population standard deviations; a zero deviation counts as 1."""
-    row = df.agg(*[F.avg(c).alias(f"m_{c}") for c in cols], *[F.stddev_pop(c).alias(f"s_{c}") for c in cols]).first()
+    """Means and population standard deviations (a zero deviation counts as 1), and the row count."""
+    row = df.agg(
+        F.count(F.lit(1)).alias("_n"),
+        *[F.avg(c).alias(f"m_{c}") for c in cols],
+        *[F.stddev_pop(c).alias(f"s_{c}") for c in cols],
+    ).first()
     mean = {c: float(row[f"m_{c}"]) for c in cols}
     scale = {c: (float(row[f"s_{c}"]) or 1.0) for c in cols}
-    return Scaler(mean, scale)
+    return Scaler(mean, scale, int(row["_n"]))
 
 
 def standardize(df: DataFrame, s: Scaler, cols: list[str] = ECONOMIC, keep: list[str] = ["fips"]) -> DataFrame:

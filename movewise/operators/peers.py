@@ -90,14 +90,24 @@ def quality_sweep(labels: DataFrame, key: str, dims: list[str], sample_size: int
     )
 
 
+#: Rows of projected points per partition for the iterative fits: a few
+#: doubles per row, so partitions stay small while round trips stay few.
+ROWS_PER_PARTITION = 500_000
+
+
 def project(econ: DataFrame, goal: float = 0.9, key: str = "fips", accuracy: int | None = None):
-    """Trim, standardise and project: (fences, scaler, components, projected rows)."""
+    """Trim, standardise and project: (fences, scaler, components, projected rows).
+
+    The projected rows are sized at about ROWS_PER_PARTITION per partition,
+    since every k-means round and quality pass runs one task per partition.
+    """
     f = economy.fences(econ, accuracy=accuracy)
     kept = economy.trim(econ, f)
     sc = economy.fit_scaler(kept)
     std = economy.standardize(kept, sc, keep=[key])
     comps = economy.principal_components(std, goal=goal)
-    projected = std.select(key, *economy.project_columns(comps))
+    parts = max(1, -(-sc.n // ROWS_PER_PARTITION))
+    projected = std.select(key, *economy.project_columns(comps)).repartition(parts)
     return f, sc, comps, projected
 
 
