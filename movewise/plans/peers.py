@@ -21,7 +21,6 @@ from movewise.plans.common import Inputs, write_result
 from movewise.plans.economy import economic_table
 from movewise.plans.matches import (
     DEFAULT_PREFERENCES,
-    continuous_candidates,
     distinct_signatures,
     signature_requests,
 )
