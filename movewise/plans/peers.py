@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from movewise.operators import economy, kmeans, matching, peers, scoring
 from movewise.operators.economy import ECONOMIC
+from movewise.operators.ranking import global_rank
 from movewise.plans.common import Inputs, write_result
 from movewise.plans.economy import economic_table
 from movewise.plans.matches import (
@@ -172,12 +173,9 @@ def recommend_one(inp: Inputs, origin: str | None, income: int, prefs=DEFAULT_PR
     """
     scores = scoring.continuous_scores(inp.areas, inp.catalog, prefs)
     _, members = peer_group(economic_table(inp), origin, income)
-    ranked = members.select("fips").join(scores, "fips", "left").join(inp.areas.select("fips", "name"), "fips", "left")
-    from pyspark.sql import Window
-
-    # The candidate list is one user's peer group, which the single-request job ranks whole.
-    w = Window.orderBy(matching.tie_order(F.col("score")), F.col("fips"))
-    return ranked.select(F.row_number().over(w).cast("int").alias("rank"), "fips", "name", "score"), scores
+    candidates = members.select("fips").join(scores, "fips", "left").join(inp.areas.select("fips", "name"), "fips", "left")
+    ranked = global_rank(candidates, [matching.tie_order(F.col("score")), F.col("fips")])
+    return ranked.select("rank", "fips", "name", "score"), scores
 
 
 def recommend_one_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -227,3 +227,15 @@ def test_column_helpers(spark):
     assert [r["m"] for r in rows] == ["6.2%", "$1,234,568", "2"]
     ticks = spark.createDataFrame([(12, "percent"), (10000, "number"), (250000, "currency")], "t bigint, ty string")
     assert [r[0] for r in ticks.select(tick_text(F.col("t"), F.col("ty"))).collect()] == ["12.0%", "10,000", "$250,000"]
+
+
+def test_global_rank_numbers_rows_across_partitions(spark, monkeypatch):
+    from movewise.operators import ranking
+
+    monkeypatch.setattr(ranking, "ROWS_PER_PARTITION", 7)
+    df = spark.createDataFrame([(f"k{i:03d}", float(i % 10)) for i in range(50)], "fips string, score double")
+    ranked = ranking.global_rank(df, [F.col("score").desc(), F.col("fips")]).collect()
+    expected = sorted(((-(i % 10), f"k{i:03d}") for i in range(50)))
+    got = sorted(ranked, key=lambda r: r["rank"])
+    assert [r["rank"] for r in got] == list(range(1, 51))
+    assert [(-r["score"], r["fips"]) for r in got] == [(float(a), b) for a, b in expected]
