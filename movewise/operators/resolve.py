@@ -241,3 +241,26 @@ def origin_of_code(postal: DataFrame, code: str) -> str | None:
         .first()
     )
     return None if row is None else row["fips"]
+
+
+#: A request is late when it is received more than this many seconds after submission.
+LATE_AFTER_SECONDS = 3600
+
+
+def intake_by_code(requests: DataFrame, catalog: Catalog, postal: DataFrame) -> DataFrame:
+    """Per padded postal code: requests, sessions, valid requests, late arrivals and time span.
+
+    Requests are counted once each (resends are copies).  One code can carry a
+    large share of all requests; every count is a partial aggregate combined
+    map-side, so the hot code costs one row per partition before the shuffle.
+    """
+    checked = validate_requests(requests.dropDuplicates(["request_id"]), catalog, postal)
+    late = (F.unix_micros("received_at") - F.unix_micros("submitted_at")) > F.lit(LATE_AFTER_SECONDS * 1_000_000)
+    return checked.groupBy("zip").agg(
+        F.count(F.lit(1)).alias("n_requests"),
+        F.count_distinct("session_id").alias("n_sessions"),
+        F.count_if(F.col("status") == "ok").alias("n_ok"),
+        F.count_if(late).alias("n_late"),
+        F.min("submitted_at").alias("first_submitted"),
+        F.max("submitted_at").alias("last_submitted"),
+    )

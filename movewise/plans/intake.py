@@ -86,3 +86,8 @@ def resolve_preferences_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def postal_choices_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     inp = Inputs(spark, tables_dir)
     return resolve.postal_choices(inp.postal)
+
+
+def intake_by_code_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    inp = Inputs(spark, tables_dir)
+    return resolve.intake_by_code(inp.requests, inp.catalog, inp.postal)

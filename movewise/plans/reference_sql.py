@@ -710,6 +710,21 @@ FROM axes LEFT JOIN o USING (feature)
 """
 
 
+INTAKE_BY_CODE = f"""
+WITH {CATALOG_CTE}, {POSTAL_CTE}, {STATUS_CTE},
+times AS (
+  SELECT request_id, any_value(session_id) AS session_id, any_value(submitted_at) AS submitted_at,
+         any_value(received_at) AS received_at
+  FROM requests GROUP BY request_id
+)
+SELECT s.zip, CAST(count(*) AS BIGINT) AS n_requests, CAST(count(DISTINCT t.session_id) AS BIGINT) AS n_sessions,
+       CAST(count(*) FILTER (WHERE s.status = 'ok') AS BIGINT) AS n_ok,
+       CAST(count(*) FILTER (WHERE epoch_us(t.received_at) - epoch_us(t.submitted_at) > 3600000000) AS BIGINT) AS n_late,
+       min(t.submitted_at) AS first_submitted, max(t.submitted_at) AS last_submitted
+FROM status s JOIN times t USING (request_id) GROUP BY s.zip
+"""
+
+
 #: Job name -> reference SQL.
 ORACLES = {
     "scan_area_features": AREA_FEATURES_CLEAN,
@@ -725,6 +740,7 @@ ORACLES = {
     "resolve_origins": REQUEST_ORIGINS,
     "resolve_preferences": REQUEST_PREFERENCES,
     "postal_choices": POSTAL_CODE_CHOICES,
+    "intake_by_code": INTAKE_BY_CODE,
     "continuous_scores": CONTINUOUS_SCORES,
     "top_matches_one": TOP_MATCHES_ONE,
     "top_matches_batch": TOP_MATCHES_BATCH,
