@@ -13,7 +13,6 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 #: Document ids in a block.
 BLOCK_IDS = 1024
@@ -46,32 +45,32 @@ def pack_blocks(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
 
     A block may be spread over several rows.  Rows without an id are left out.
     """
-    own = docs.select(docs[doc_id].cast("long").alias("doc_id"), docs[text].alias("text")).where("doc_id is not null")
-    return own.mapInArrow(_pack, "block long, packed binary")
+    own = docs.select(docs[doc_id].cast("long").alias("doc_id"), docs[text].alias("text"))
+    return pack_rows(own.where("doc_id is not null"))
 
 
-def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    options = pa.ipc.IpcWriteOptions(compression="zstd")
-    for batch in batches:
-        blocks = batch["doc_id"].to_numpy() // BLOCK_IDS
-        for block in np.unique(blocks):
-            sink = pa.BufferOutputStream()
-            with pa.ipc.new_stream(sink, batch.schema, options=options) as out:
-                out.write_batch(batch.take(np.flatnonzero(blocks == block)))
-            yield pa.RecordBatch.from_pydict({"block": [int(block)], "packed": [sink.getvalue().to_pybytes()]})
+def pack_rows(docs: DataFrame, doc_id: str = "doc_id") -> DataFrame:
+    """As ``pack_blocks``, with all columns and all rows; those without an id share a block."""
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        options = pa.ipc.IpcWriteOptions(compression="zstd")
+        for batch in batches:
+            blocks = batch[doc_id].fill_null(-1).to_numpy() // BLOCK_IDS
+            for block in np.unique(blocks):
+                sink = pa.BufferOutputStream()
+                with pa.ipc.new_stream(sink, batch.schema, options=options) as out:
+                    out.write_batch(batch.take(np.flatnonzero(blocks == block)))
+                yield pa.RecordBatch.from_pydict({"block": [int(block)], "packed": [sink.getvalue().to_pybytes()]})
 
+    return docs.mapInArrow(pack, "block long, packed binary")
 
-def unpack(packed: pa.Array | pa.ChunkedArray) -> pa.Table:
-    """doc_id and text of packed rows, by doc_id."""
-    schema = pa.schema([("doc_id", pa.int64()), ("text", pa.string())])
-    parts = [pa.ipc.open_stream(x.as_buffer()).read_all().cast(schema) for x in packed]
-    return pa.concat_tables([schema.empty_table(), *parts]).sort_by("doc_id")
+
+def unpack(packed: pa.Array | pa.ChunkedArray, doc_id: str = "doc_id") -> pa.Table:
+    """The documents of packed rows, by id."""
+    parts = [pa.ipc.open_stream(x.as_buffer()).read_all() for x in packed]
+    none = pa.schema([("doc_id", pa.int64()), ("text", pa.string())]).empty_table()
+    return pa.concat_tables(parts).sort_by(doc_id) if parts else none
 
 
 def to_buckets(hashes: np.ndarray, buckets: int) -> np.ndarray:
     """The bucket of each hash; it never falls as the hash rises."""
     return (((hashes >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)).astype(np.int64)
-
-
-def with_block(docs: DataFrame) -> DataFrame:
-    return docs.withColumn("block", F.floor(F.col("doc_id") / BLOCK_IDS))
