@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 
 from movewise.llm.spans import Texts, Words, texts_of, word_hashes, words_of
 
-#: Hashed words, latent dimensions, and benchmark items that one pass searches for.
-FEATURES, RANK, ITEMS = 1 << 16, 192, 250
+#: Hashed words, and benchmark items that one pass searches for.  Its latent space has a
+#: dimension for each item, so that no short item is lost among longer ones.
+FEATURES, ITEMS = 1 << 16, 200
 #: Words in a step; a stretch has one step more than the item needs.
 STEP = 16
 COSINE, ORDERED, ANSWER_WORDS, ANSWERED = 0.2, 0.6, 5, 0.6
@@ -60,29 +61,43 @@ def texts_with(texts: Texts) -> np.ndarray:
     return np.bincount(np.unique(words.text * FEATURES + feature) % FEATURES, minlength=FEATURES)
 
 
-def latent_space(items: DataFrame, idf: np.ndarray, rank: int = RANK) -> np.ndarray:
-    """The leading right singular vectors of the items' TF-IDF matrix, one row for each feature.
+def feature_rows(items: list) -> np.ndarray:
+    """A row number for each feature that the items have; the others share the last row."""
+    used = np.unique(np.concatenate([np.empty(0, np.int64), *(
+        word_features(texts)[2] for texts in texts_of(pa.array([item.text for item in items], pa.string())))]))
+    rows = np.full(FEATURES, len(used))
+    rows[used] = np.arange(len(used))
+    return rows
 
-    Two passes of the subspace method over the items, each a distributed sum.
+
+def latent_space(items: DataFrame, idf: np.ndarray, rows: np.ndarray, rank: int) -> np.ndarray:
+    """The leading right singular vectors of the items' TF-IDF matrix, by feature row.
+
+    Two passes of the subspace method over the items, each a distributed sum.  The last
+    row, for words that no item has, is zero.
     """
-    width = rank + 8
+    width, height = rank + 8, rows.max() + 1
 
     def times_gram(basis: np.ndarray) -> np.ndarray:
         """A'A times ``basis`` for the items' matrix A."""
         def part(texts: Texts) -> np.ndarray:
             words, _, feature = word_features(texts)
             row = np.zeros((len(texts), width))
-            np.add.at(row, words.text, idf[feature, None] * basis[feature])
-            out = np.zeros((FEATURES, width))
-            np.add.at(out, feature, idf[feature, None] * row[words.text])
+            np.add.at(row, words.text, idf[feature, None] * basis[rows[feature]])
+            out = np.zeros((height, width))
+            np.add.at(out, rows[feature], idf[feature, None] * row[words.text])
             return out.ravel()
 
-        return vector_sums(items, FEATURES * width, part).reshape(FEATURES, width)
+        return vector_sums(items, height * width, part).reshape(height, width)
 
-    start = np.random.default_rng(7).standard_normal((FEATURES, width))
+    start = np.random.default_rng(7).standard_normal((height, width))
     basis = np.linalg.qr(times_gram(start))[0]
+    if basis.shape[1] < width:
+        basis = np.pad(basis, ((0, 0), (0, width - basis.shape[1])))
     values, turn = np.linalg.eigh(basis.T @ times_gram(basis))
-    return basis @ turn[:, np.argsort(-values)[:rank]]
+    space = basis @ turn[:, np.argsort(-values)[:rank]]
+    space[-1] = 0
+    return space
 
 
 @dataclass
@@ -106,10 +121,10 @@ def in_order(item: Item, words: list[int]) -> int:
     return item.size - row.bit_count()
 
 
-def prepare_items(rows: list, idf: np.ndarray, space: np.ndarray) -> tuple[list[Item], np.ndarray]:
+def prepare_items(asked: list, idf: np.ndarray, rows: np.ndarray, space: np.ndarray) -> tuple[list[Item], np.ndarray]:
     """The items that have words, and their unit vectors in the latent space."""
     items, vectors = [], []
-    for texts in texts_of(pa.array([row.text for row in rows], pa.string())):
+    for texts in texts_of(pa.array([row.text for row in asked], pa.string())):
         words, hashes, feature = word_features(texts)
         for k in range(len(texts)):
             own = slice(words.first[k], words.first[k + 1])
@@ -119,15 +134,17 @@ def prepare_items(rows: list, idf: np.ndarray, space: np.ndarray) -> tuple[list[
             for place, word in enumerate(hashes[own].tolist()):
                 places[word] = places.get(word, 0) | 1 << place
             rare = sorted(places, key=lambda w: (-idf[w >> 48], w))[:ANSWER_WORDS]
-            items.append(Item(rows[texts.first + k].item_id, own.stop - own.start, places, set(rare)))
-            vector = (idf[feature[own], None] * space[feature[own]]).sum(axis=0)
+            items.append(Item(asked[texts.first + k].item_id, own.stop - own.start, places, set(rare)))
+            vector = (idf[feature[own], None] * space[rows[feature[own]]]).sum(axis=0)
             vectors.append(vector / max(1e-9, np.linalg.norm(vector)))
     return items, np.array(vectors, np.float32).reshape(len(items), space.shape[1])
 
 
-def searcher(items: list[Item], vectors: np.ndarray, idf: np.ndarray, space: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def searcher(items: list[Item], vectors: np.ndarray, idf: np.ndarray, rows: np.ndarray, space: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Finds the items in a task's documents."""
-    weights = (idf[:, None] * space).astype(np.float32)
+    weight = np.zeros(len(space))
+    weight[rows] = idf
+    weights = (weight[:, None] * space).astype(np.float32)
     squares = idf**2
     steps = np.array([-(-item.size // STEP) + 1 for item in items])
 
@@ -140,7 +157,7 @@ def searcher(items: list[Item], vectors: np.ndarray, idf: np.ndarray, space: np.
         end = np.repeat(first[1:], count)
         if not len(begin):
             return
-        sums = np.concatenate([np.add.reduceat(weights[feature[begin[lo] : begin[hi] if hi < len(begin) else len(feature)]], begin[lo:hi] - begin[lo], axis=0)
+        sums = np.concatenate([np.add.reduceat(weights[rows[feature[begin[lo] : begin[hi] if hi < len(begin) else len(feature)]]], begin[lo:hi] - begin[lo], axis=0)
                                for lo in range(0, len(begin), 2048) for hi in [min(lo + 2048, len(begin))]])
         mass = np.concatenate([[0.0], np.cumsum(squares[feature])])
         for size in np.unique(steps):
@@ -185,17 +202,19 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", te
     without an id are left out.  Benchmarks of any size are searched for in blocks of
     about ITEMS items.  Repeated rows of one document or item give one row.
     """
-    own = docs.select(docs[doc_id].cast("long").alias("doc_id"), docs[text].alias("text"))
-    asked = benchmark.select("item_id", "text").where("item_id is not null and text is not null").distinct()
+    own = docs.select(docs[doc_id].cast("long").alias("doc_id"), F.lower(docs[text]).alias("text"))
+    asked = benchmark.select("item_id", F.lower("text").alias("text")).where("item_id is not null and text is not null").distinct()
     idf = np.log((2 + own.count()) / (1 + vector_sums(own, FEATURES, texts_with)))
     blocks = -(-asked.count() // ITEMS)
     leaks = own.select("doc_id", F.lit(0).cast("long").alias("item_id"), F.lit(0.0).alias("share")).where("false")
     for block in range(blocks):
         part = asked.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
-        space = latent_space(part, idf)
-        items, vectors = prepare_items(part.collect(), idf, space)
+        wanted = part.collect()
+        rows = feature_rows(wanted)
+        space = latent_space(part, idf, rows, len(wanted))
+        items, vectors = prepare_items(wanted, idf, rows, space)
         leaks = leaks.union(own.where("doc_id is not null").mapInArrow(
-            searcher(items, vectors, idf, space), "doc_id long, item_id long, share double"))
+            searcher(items, vectors, idf, rows, space), "doc_id long, item_id long, share double"))
     return leaks.groupBy("doc_id", "item_id").agg(F.max("share").alias("share"))
 
 
