@@ -16,13 +16,15 @@ def connect(links: DataFrame) -> DataFrame:
     rounds rise with the logarithm of the longest path.
     """
     links = through_table(_downward(links.select("a", "b")))
-    before = None
-    while True:
-        size, mark = links.agg(F.count("*"), F.coalesce(F.sum(F.xxhash64("a", "b").cast("decimal(38,0)")), F.lit(0))).first()
-        if (size, mark) == before:
-            return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(links.select("b", "b").distinct())
-        before = size, mark
+    while not _only_stars(links):
         links = through_table(_small_star(_large_star(links)))
+    return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(links.select("b", "b").distinct())
+
+
+def _only_stars(links: DataFrame) -> bool:
+    """Whether every node hangs below one node, and none hangs below a node that hangs itself."""
+    ends = links.select(F.col("a").alias("node"), F.lit(1).alias("hangs")).union(links.select("b", F.lit(0)).distinct())
+    return ends.groupBy("node").agg(F.count("*").alias("ends")).where("ends > 1").isEmpty()
 
 
 def _downward(links: DataFrame) -> DataFrame:

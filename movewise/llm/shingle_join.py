@@ -88,10 +88,18 @@ def group_keys(found: np.ndarray, size: np.ndarray, owner: np.ndarray) -> tuple[
     return owners[order], keys[order]
 
 
-def point_of(shingles: np.ndarray, width: int | None = None) -> np.ndarray:
-    """Counts of the shingles in equal groups, by default four to eight shingles to a group."""
-    width = width or 1 << max(2, int(band_of(np.array(len(shingles)))) - 2)
-    return np.bincount((shingles >> np.uint64(64 - (width.bit_length() - 1))).astype(np.int64), minlength=width).astype(np.uint16)
+def point_width(size: int) -> int:
+    """Groups for sets of this size: one or two shingles to a group, or two to four in large sets.
+
+    With more to a group, the minima of unrelated sets add up to nearly the whole set.
+    """
+    band = max(2, int(size).bit_length() - 1)
+    return 1 << (band if band < 7 else band - 1)
+
+
+def point_of(shingles: np.ndarray, width: int) -> np.ndarray:
+    """Counts of the shingles in ``width`` equal groups; hashing keeps each far below 255."""
+    return np.bincount((shingles >> np.uint64(65 - width.bit_length())).astype(np.int64), minlength=width).astype(np.uint8)
 
 
 def sketch(packed: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,7 +117,7 @@ def sketch(packed: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     np.cumsum(mix(found + np.uint64(seed)), out=sums[1:])
                     tells.append((sums[first[1:]] - sums[first[:-1]]).view(np.int64))
                 owners, keys = group_keys(found, size, owner)
-                points = [point_of(found[a:b]) for a, b in zip(first[:-1], first[1:])]
+                points = [point_of(found[a:b], point_width(b - a)) for a, b in zip(first[:-1], first[1:])]
                 yield pa.RecordBatch.from_arrays([
                     docs["doc_id"].combine_chunks().slice(texts.first, len(texts)), pa.array(size), pa.array(tells[0]), pa.array(tells[1]),
                     binary_pieces(keys, np.searchsorted(owners, np.arange(len(texts) + 1))),
@@ -197,9 +205,9 @@ def possible_links(met: pa.Table) -> pa.Table:
     a, b = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
     for lo, hi in zip(bounds[:-1], bounds[1:]):
         rows = order[lo:hi]
-        points = [np.frombuffer(raw[int(r)].as_buffer(), np.uint16) for r in rows]
+        points = [np.frombuffer(raw[int(r)].as_buffer(), np.uint8) for r in rows]
         width = min(map(len, points))
-        points = np.array([p.reshape(width, -1).sum(axis=1) for p in points])
+        points = np.array([p.reshape(width, -1).sum(axis=1, dtype=np.uint16) for p in points])
         nodes, least = star_links(ids[rows], link_points(points, size[rows], lambda i, j: True))
         a.append(nodes[nodes != least])
         b.append(least[nodes != least])
@@ -232,10 +240,11 @@ def true_links(cluster: pa.Table) -> pa.Table:
     ids, size = cluster["doc_id"].to_numpy(), np.array([len(s) for s in sets])
     order = np.lexsort([ids, size])
     sets = [sets[k] for k in order]
-    width = 1 << max(2, int(band_of(size.min())) - 2)
+    width = point_width(size.min())
 
     def verify(i: int, j: int) -> bool:
-        shared = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
+        at = np.searchsorted(sets[j], sets[i]).clip(max=len(sets[j]) - 1)
+        shared = int((sets[j][at] == sets[i]).sum())
         return 100 * shared >= PERCENT * (len(sets[i]) + len(sets[j]) - shared)
 
     label = link_points(np.array([point_of(s, width) for s in sets]), size[order], verify)
