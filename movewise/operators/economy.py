@@ -10,12 +10,15 @@ and its eigenvectors) reach the driver.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from movewise.operators.quantiles import exact_quantiles
+
 #: Economic columns, in table order.
 ECONOMIC = ["per_capita", "household", "individual_diff", "median_diff"]
 
@@ -94,16 +97,16 @@ def fences(df: DataFrame, cols: list[str] = ECONOMIC, q: float = 0.02, mult: flo
 
     Exact quantiles by default; ``accuracy`` switches to percentile_approx
     (rank error about n / accuracy) for inputs too large for exact ones.
+    Without rows the fences are NaN, and trimming keeps nothing.
     """
-    aggs = []
-    for c in cols:
-        probs = F.array(F.lit(q), F.lit(1.0 - q))
-        p = F.percentile(c, probs) if accuracy is None else F.percentile_approx(c, probs, accuracy)
-        aggs.append(p.alias(c))
-    row = df.agg(*aggs).first()
+    probs = [q, 1.0 - q]
+    if accuracy is None:
+        row = exact_quantiles(df, {c: F.col(c) for c in cols}, probs)
+    else:
+        row = df.agg(*[F.percentile_approx(c, probs, accuracy).alias(c) for c in cols]).first()
     lo, hi = {}, {}
     for c in cols:
-        a, b = (float(v) for v in row[c])
+        a, b = (float(v) for v in row[c] or (math.nan, math.nan))
         lo[c], hi[c] = a - mult * (b - a), b + mult * (b - a)
     return Fences(lo, hi)
 
@@ -130,8 +133,8 @@ def fit_scaler(df: DataFrame, cols: list[str] = ECONOMIC) -> Scaler:
         *[F.avg(c).alias(f"m_{c}") for c in cols],
         *[F.stddev_pop(c).alias(f"s_{c}") for c in cols],
     ).first()
-    mean = {c: float(row[f"m_{c}"]) for c in cols}
-    scale = {c: (float(row[f"s_{c}"]) or 1.0) for c in cols}
+    mean = {c: float(row[f"m_{c}"] or 0.0) for c in cols}
+    scale = {c: float(row[f"s_{c}"] or 1.0) for c in cols}
     return Scaler(mean, scale, int(row["_n"]))
 
 

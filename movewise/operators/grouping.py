@@ -220,6 +220,36 @@ def sampled_silhouette(
     )
 
 
+def centred_silhouette(df: DataFrame, key: str, group: Column, dims: list[str], part: Column | None = None) -> DataFrame:
+    """(part, n_points, n_groups, silhouette) by mean squared distances, over every point.
+
+    A group's size, sums and squared length give a point's mean squared distance
+    to it, so each point meets one row per group instead of every other point.
+    For parts with few groups, such as the clusters of a k-means fit.
+    """
+    pts = _points(df, key, group, dims, part)
+    square = sum((F.col(c) * F.col(c) for c in dims), F.lit(0.0))
+    groups = pts.groupBy("part", "grp").agg(
+        F.count(F.lit(1)).alias("n"), F.avg(square).alias("q"), F.array(*[F.avg(c) for c in dims]).alias("m")
+    )
+    parts = groups.groupBy("part").agg(F.collect_list(F.struct("grp", "n", "q", "m")).alias("groups"))
+
+    def distance(g: Column) -> Column:
+        across = sum((F.col(c) * g["m"][i] for i, c in enumerate(dims)), F.lit(0.0))
+        return F.greatest(square + g["q"] - F.lit(2.0) * across, F.lit(0.0))
+
+    own = F.filter("groups", lambda g: g["grp"] == F.col("grp"))[0]
+    others = F.filter("groups", lambda g: g["grp"] != F.col("grp"))
+    a = distance(own) * own["n"] / (own["n"] - F.lit(1))
+    b = F.array_min(F.transform(others, distance))
+    s = F.when(own["n"] == 1, F.lit(0.0)).otherwise(F.coalesce(F.try_divide(b - F.col("a"), F.greatest(F.col("a"), b)), F.lit(0.0)))
+    scored = pts.join(F.broadcast(parts), "part").withColumn("a", F.when(own["n"] > 1, a)).withColumn("s", s)
+    mean = scored.groupBy("part").agg(F.avg("s").alias("silhouette"))
+    return _counts(pts).join(mean, "part").select(
+        "part", "n_points", "n_groups", F.when(F.col("n_groups") >= 2, F.col("silhouette")).alias("silhouette")
+    )
+
+
 def group_means(pts: DataFrame, dims: list[str]) -> DataFrame:
     return pts.groupBy("part", "grp").agg(F.count(F.lit(1)).alias("n_j"), *[F.avg(c).alias(f"c_{c}") for c in dims])
 

@@ -48,7 +48,7 @@ class PeerModel:
         return self.projected.select(key, kmeans.assign(self.projected, self.dims, self.chosen).alias("cluster"))
 
     def probe_cluster(self, cols: dict[str, Column]) -> Column:
-        """Nearest centroid of probe columns given in raw economic units."""
+        """Nearest centroid of probe columns given in raw economic units; NULL if any of them is."""
         std = {c: (cols[c] - F.lit(self.scaler.mean[c])) / F.lit(self.scaler.scale[c]) for c in ECONOMIC}
         pcs = []
         for i in range(self.components.k):
@@ -64,13 +64,16 @@ class PeerModel:
                 term = (p - F.lit(float(v))) ** 2
                 d2 = term if d2 is None else d2 + term
             cands.append(F.struct(d2.alias("d2"), F.lit(j).alias("cluster")))
-        return F.array_min(F.array(*cands))["cluster"]
+        known = F.lit(True)
+        for p in pcs:
+            known = known & p.isNotNull()
+        return F.when(known, F.array_min(F.array(*cands))["cluster"])
 
 
-def quality_sweep(labels: DataFrame, key: str, dims: list[str], sample_size: int = 20000) -> list[dict]:
-    """Silhouette (key-hash sample), Calinski-Harabasz and Davies-Bouldin per k, one pass each."""
+def quality_sweep(labels: DataFrame, key: str, dims: list[str]) -> list[dict]:
+    """Silhouette, Calinski-Harabasz and Davies-Bouldin per k over every point, one pass each."""
     part, group = F.col("k"), F.col("cluster")
-    sil = grouping.sampled_silhouette(labels, key, group, dims, part, sample_size).select("part", "silhouette", "n_used")
+    sil = grouping.centred_silhouette(labels, key, group, dims, part).select("part", "silhouette", F.col("n_points").alias("n_used"))
     ch = grouping.calinski_harabasz(labels, key, group, dims, part).select("part", "ch_index")
     db = grouping.davies_bouldin(labels, key, group, dims, part).select("part", "db_index")
     rows = sil.join(ch, "part", "full").join(db, "part", "full").collect()
@@ -110,14 +113,14 @@ def project(econ: DataFrame, goal: float = 0.9, key: str = "fips", accuracy: int
     return f, sc, comps, projected
 
 
-def fit_peer_model(econ: DataFrame, key: str = "fips", ks: list[int] = SWEEP, sample_size: int = 20000) -> PeerModel:
+def fit_peer_model(econ: DataFrame, key: str = "fips", ks: list[int] = SWEEP) -> PeerModel:
     """Fit the whole peer model on an economic table (raw values or deltas)."""
     f, sc, comps, projected = project(econ, key=key)
     projected = projected.persist(StorageLevel.MEMORY_AND_DISK)
     dims = [f"pc{i + 1}" for i in range(comps.k)]
     models = kmeans.fit_many(projected, key, dims, ks)
     labels = kmeans.labels_long(projected, key, dims, models).persist(StorageLevel.MEMORY_AND_DISK)
-    quality = quality_sweep(labels, key, dims, sample_size)
+    quality = quality_sweep(labels, key, dims)
     labels.unpersist()
     best, decision = kmeans.select_k(quality)
     return PeerModel(f, sc, comps, models, quality, decision, best, projected)

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from movewise.functions.columns import pad_code, rank_weight
+from movewise.operators.quantiles import exact_quantiles
 from movewise.sources.catalog import Catalog
 
 DEFAULT_INCOME = 80000
@@ -153,9 +154,9 @@ def resolve_origins(requests: DataFrame, postal: DataFrame) -> DataFrame:
 
 
 def feature_medians(areas: DataFrame, catalog: Catalog) -> dict[str, float | None]:
-    """Exact median of every selectable feature over its non-NULL values (one small aggregate)."""
-    row = areas.agg(*[F.percentile(f.feature, 0.5).alias(f.feature) for f in catalog.features]).first()
-    return {f.feature: row[f.feature] for f in catalog.features}
+    """Exact median of every selectable feature over its non-NULL values."""
+    found = exact_quantiles(areas, {f.feature: F.col(f.feature) for f in catalog.features}, [0.5])
+    return {name: values and values[0] for name, values in found.items()}
 
 
 def resolve_preferences(requests: DataFrame, catalog: Catalog, medians: dict[str, float | None]) -> DataFrame:

@@ -1,12 +1,13 @@
 """Inputs and outputs shared by the jobs: table loading and result tables.
 
 Result tables go under the shared folder the cluster names in
-``spark.checkpoint.dir`` (never a machine-local temporary folder), at a stable
-path per job, so a rerun after a stop overwrites the same table.
+``spark.checkpoint.dir`` (never a machine-local temporary folder), each run's at
+a path of its own, so no run changes a table that another one still reads.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -37,14 +38,21 @@ def result_path(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/movewise/{name}"
 
 
+def committed(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths matching ``pattern`` whose write finished, in order; errors of the store are raised."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
+    found = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(place)
+    return sorted(f.getPath().getParent().toString() for f in found or [])
+
+
 def write_result(spark: SparkSession, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as a parquet table, replacing the previous one, and read it back.
+    """Write ``df`` as a parquet table of this run and read it back.
 
     Reading back cuts the lineage: later stages and retries start from the
     written files instead of recomputing the whole plan.
     """
-    path = result_path(spark, name)
-    writer = df.write.mode("overwrite")
+    path = f"{result_path(spark, name)}/{uuid.uuid4().hex}"
+    writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from movewise.operators import economy, grouping
 from movewise.operators.economy import ECONOMIC
-from movewise.plans.common import Inputs, result_path, write_result
+from movewise.plans.common import Inputs, committed, result_path, write_result
 
 #: Rank error of the approximate fences is about n / APPROX_ACCURACY (0.0001 n).
 APPROX_ACCURACY = 10000
@@ -23,36 +23,26 @@ def build_economic_table_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def committed_versions(spark: SparkSession, root: str) -> list[int]:
-    """Version numbers that hold committed files under ``root`` (empty when none)."""
-    try:
-        files = spark.read.parquet(root).inputFiles()
-    except Exception:  # nothing written yet
-        return []
-    found = set()
-    for f in files:
-        for piece in f.split("/"):
-            if piece.startswith("version="):
-                found.add(int(piece.split("=", 1)[1]))
-    return sorted(found)
+    """Version numbers under ``root`` whose write finished (empty when none)."""
+    return sorted(int(path.rpartition("version=")[2]) for path in committed(spark, f"{root}/version=*"))
 
 
 def merge_batches(spark: SparkSession, batches: list[DataFrame], name: str = "economic_state") -> DataFrame:
     """Merge landing batches one after another into a versioned economic state.
 
-    Batch i produces version i of the state, written under ``version=i``.
-    Versions already committed are not recomputed, so a stopped run resumes
-    after the last committed batch; re-applying a batch changes nothing
-    because an older landing never replaces a newer one.  Returns the visible
-    economic table (complete rows plus landed_at).
+    Every batch is applied to the last committed state and commits the next
+    version.  Applying a batch again changes nothing, because an older landing
+    never replaces a newer one; so a stopped run is simply repeated, and
+    landings that were added meanwhile are merged like any others.  Returns
+    the visible economic table (complete rows plus landed_at).
     """
     if not batches:
         raise ValueError("no batches to merge")
     root = result_path(spark, name)
-    done = [v for v in committed_versions(spark, root) if v < len(batches)]
-    last = max(done) if done else -1
+    last = max(committed_versions(spark, root), default=-1)
     state = spark.read.parquet(f"{root}/version={last:06d}") if last >= 0 else None
-    for i in range(last + 1, len(batches)):
-        merged = economy.merge_landings(state, batches[i])
+    for i, batch in enumerate(batches, last + 1):
+        merged = economy.merge_landings(state, batch)
         merged.write.mode("overwrite").parquet(f"{root}/version={i:06d}")
         state = spark.read.parquet(f"{root}/version={i:06d}")
     return economy.visible(state)

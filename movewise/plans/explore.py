@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from movewise.operators import profiling, scoring
+from movewise.operators import profiling
 from movewise.plans.common import Inputs, write_result
-from movewise.plans.matches import DEFAULT_PREFERENCES, rank_one
+from movewise.plans.peers import DEFAULT_INCOME, recommend_one
 
 #: Rank error allowed by the approximate quantiles is about n / APPROX_ACCURACY.
 APPROX_ACCURACY = 10000
@@ -90,9 +91,7 @@ def explore_features_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def score_map_layer_job(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
-    """Score map of the default request: live scores, its top k and its origin."""
+    """Score map of the default request: live scores, its origin and the top k of its peer group."""
     inp = Inputs(spark, tables_dir)
-    scores = scoring.continuous_scores(inp.areas, inp.catalog, DEFAULT_PREFERENCES)
-    origin = inp.default_origin
-    top = rank_one(scores, inp.areas, origin, k)
-    return profiling.score_map_layer(scores, top, inp.names, inp.shapes, origin)
+    ranking, scores = recommend_one(inp, inp.default_origin, DEFAULT_INCOME)
+    return profiling.score_map_layer(scores, ranking.where(F.col("rank") <= k), inp.names, inp.shapes, inp.default_origin)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from movewise.operators import catalog_checks, resolve
-from movewise.plans.common import Inputs, result_path, write_result
+from movewise.plans.common import Inputs, write_result
 from movewise.sources import tables
 
 
@@ -55,15 +55,13 @@ def ingest_requests(inp: Inputs) -> DataFrame:
 
 
 def write_intake(spark: SparkSession, statuses: DataFrame, name: str = "requests") -> DataFrame:
-    """Write sound requests to a clean table and the others to a quarantine table.
+    """Write every request with its status, sound ones and quarantined ones in folders of their own.
 
-    Both writes replace the previous tables, so a rerun or a restart adds no
-    duplicate request.  Returns every request with its status.
+    One write makes both (``sound=true`` and ``sound=false``), so that a reader of
+    either folder never sees requests that the other one misses.
     """
-    statuses = write_result(spark, statuses, f"{name}_status")
-    statuses.where(F.col("status") == "ok").write.mode("overwrite").parquet(result_path(spark, f"{name}_clean"))
-    statuses.where(F.col("status") != "ok").write.mode("overwrite").parquet(result_path(spark, f"{name}_quarantine"))
-    return statuses
+    kept = statuses.withColumn("sound", F.col("status") == "ok")
+    return write_result(spark, kept, name, partition_by=["sound"]).select(statuses.columns)
 
 
 def ingest_requests_job(spark: SparkSession, tables_dir: str) -> DataFrame:

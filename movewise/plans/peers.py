@@ -112,7 +112,12 @@ def assign_probe_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def peer_group(econ: DataFrame, origin: str | None, income: int) -> tuple[peers.PeerModel, DataFrame]:
-    """The single-request job: model on differences from the origin, probe [income, income, 0, 0]."""
+    """The single-request job: model on differences from the origin, probe [income, income, 0, 0].
+
+    Raises ValueError if the origin has no economic values, as nothing can be compared to it.
+    """
+    if econ.where(F.col("fips") == F.lit(origin)).isEmpty():
+        raise ValueError(f"area {origin} has no economic values, so it has no peer group")
     deltas = economy.origin_deltas(econ, origin)
     model = peers.fit_peer_model(deltas)
     spark = econ.sparkSession
@@ -173,7 +178,7 @@ def recommend_one(inp: Inputs, origin: str | None, income: int, prefs=DEFAULT_PR
     """
     scores = scoring.continuous_scores(inp.areas, inp.catalog, prefs)
     _, members = peer_group(economic_table(inp), origin, income)
-    candidates = members.select("fips").join(scores, "fips", "left").join(inp.areas.select("fips", "name"), "fips", "left")
+    candidates = members.select("fips").join(scores, "fips", "left").join(inp.areas.select("fips", "name"), "fips")
     ranked = global_rank(candidates, [matching.tie_order(F.col("score")), F.col("fips")])
     return ranked.select("rank", "fips", "name", "score"), scores
 
@@ -204,8 +209,8 @@ def _cluster_requests(inp: Inputs, banded: bool) -> tuple[DataFrame, DataFrame]:
 def recommend_batch(inp: Inputs, banded: bool = False, sizes: matching.BlockSizes = matching.BlockSizes()) -> DataFrame:
     """(request_id, rank, fips, name, score): top k of each valid request's peer group.
 
-    Scores use statistics over all complete areas; peer members without a
-    score rank after the scored ones.  Requests whose origin has no economic
+    Scores use statistics over all complete areas; peer members with
+    indicators but no score rank after the scored ones.  Requests whose origin has no economic
     row have no peer group and get no rows.
     """
     reqs, members = _cluster_requests(inp, banded)
@@ -213,7 +218,7 @@ def recommend_batch(inp: Inputs, banded: bool = False, sizes: matching.BlockSize
     n_sigs = sigs.count()
     cat = inp.catalog
     cols = cat.columns()
-    block = members.join(inp.areas.select("fips", "name", *cols), "fips", "left")
+    block = members.join(inp.areas.select("fips", "name", *cols), "fips")
     n_block = members.groupBy("cluster").count().agg(F.max("count")).first()[0] or 0
     if banded:
         edges = matching.collect_set_edges(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +12,8 @@ from pyspark.sql import functions as F
 from movewise.operators import economy, matching
 from movewise.plans import economy as economy_jobs
 from movewise.plans import intake, matches, peers
-from movewise.plans.common import Inputs, result_path
+from movewise.plans.common import Inputs
+from movewise.plans.economy import build_economic_table_job, economic_table, merge_batches
 from movewise.sources import schemas
 from movewise.streaming import jobs as streams
 from tests.compare import assert_same
@@ -41,13 +43,43 @@ def test_top_k_is_a_prefix_of_top_k_plus_five(spark, tiny_dir):
 def test_recommendations_stay_in_the_peer_group_and_skip_the_origin(spark, tiny_dir):
     inp = Inputs(spark, tiny_dir)
     recs = peers.recommend_batch(inp)
-    members = spark.read.parquet(result_path(spark, "peer_members"))
-    origins = matches.valid_requests(inp).select("request_id", "origin_fips")
+    model = peers.shared_model(inp)
+    members = model.members().withColumnRenamed("cluster", "member_cluster")
+    placed = peers.requests_with_probe(inp, model, economic_table(inp)).select("request_id", "origin_fips", "cluster")
+    origins = placed.select("request_id", "origin_fips")
     assert recs.count() > 0
     assert recs.join(origins, "request_id").where(F.col("fips") == F.col("origin_fips")).count() == 0
     per_request = recs.groupBy("request_id").agg(F.count("*").alias("n"), F.countDistinct("fips").alias("d"))
     assert per_request.where(F.col("n") != F.col("d")).count() == 0
-    assert recs.join(members, "fips", "left_anti").count() == 0
+    own = recs.join(members, "fips", "left").join(placed, "request_id")
+    assert own.where("cluster is null or member_cluster is null or cluster != member_cluster").count() == 0
+
+
+def test_requests_without_economic_origin_have_no_peer_group(spark, tiny_dir):
+    inp = Inputs(spark, tiny_dir)
+    econ = economic_table(inp)
+    placed = peers.requests_with_probe(inp, peers.shared_model(inp), econ)
+    lost = placed.join(econ.select(F.col("fips").alias("origin_fips")), "origin_fips", "left_anti")
+    assert lost.where("cluster is not null").count() == 0
+    with pytest.raises(ValueError, match="no economic values"):
+        peers.peer_group(econ, "no such area", 50000)
+
+
+def test_results_of_two_folders_stay_apart(spark, tiny_dir, small_dir):
+    tiny = build_economic_table_job(spark, tiny_dir)
+    n = tiny.count()
+    assert build_economic_table_job(spark, small_dir).count() > n
+    assert tiny.count() == n
+
+
+def test_merge_takes_landings_added_between_runs(spark, small_dir):
+    """The second run starts from the committed state and ends with the values of all records."""
+    records = spark.read.schema(schemas.SURVEY_RECORDS).parquet(f"{small_dir}/survey_records.parquet")
+    half = F.pmod(F.xxhash64("tract"), F.lit(2)) == 0
+    name = f"merge-test-{uuid.uuid4().hex}"
+    merge_batches(spark, [records.where(half)], name)
+    merged = merge_batches(spark, [records.where(half), records.where(~half)], name)
+    assert sorted(merged.drop("landed_at").collect()) == sorted(economy.build_economic_table(records).collect())
 
 
 def test_merge_is_order_free_and_idempotent(spark, small_dir):

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from movewise.operators import economy, grouping
+from movewise.operators.quantiles import exact_quantiles
 from movewise.plans import economy as economy_jobs
 from movewise.plans import explore
 from movewise.plans.common import Inputs
@@ -73,3 +74,23 @@ def test_sampled_silhouette_is_close_to_exact(spark, small_dir):
     sampled = grouping.sampled_silhouette(std, "fips", county, economy.ECONOMIC, sample_size=250).first()
     assert sampled["n_used"] < sampled["n_points"]
     assert abs(sampled["silhouette"] - exact) <= 0.05
+
+
+def test_exact_quantiles_by_hand(spark):
+    """Ties, nulls, one value alone and a column without values."""
+    rows = [(float(v), None, 5.0 if v == 3 else None) for v in (1, 1, 2, 3, 10)] + [(None, None, None)]
+    df = spark.createDataFrame(rows, "a double, b double, c double").repartition(4)
+    got = exact_quantiles(df, {c: F.col(c) for c in df.columns}, [0.0, 0.1, 0.5, 0.9, 1.0])
+    assert got["a"] == pytest.approx([1.0, 1.0, 2.0, 7.2, 10.0])
+    assert got["b"] is None
+    assert got["c"] == [5.0] * 5
+
+
+def test_centred_silhouette_by_hand(spark):
+    """Points 0 and 2 against 10: mean squared distances 4 and 100, then 4 and 64; a lone point counts 0."""
+    df = spark.createDataFrame([("a", 0.0, "x"), ("b", 2.0, "x"), ("c", 10.0, "y")], "fips string, v double, g string")
+    got = grouping.centred_silhouette(df, "fips", F.col("g"), ["v"]).first()
+    assert got["n_points"] == 3
+    assert got["silhouette"] == pytest.approx(((100 - 4) / 100 + (64 - 4) / 64) / 3)
+    alone = grouping.centred_silhouette(df, "fips", F.lit("x"), ["v"]).first()
+    assert alone["silhouette"] is None
