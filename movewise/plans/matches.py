@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -153,14 +155,15 @@ def top_matches_batch_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_result(spark, top_matches_batch(inp), "top_matches_batch")
 
 
-def top_match_details(matches: DataFrame, areas: DataFrame, catalog: Catalog) -> DataFrame:
-    """One formatted line per top match and per non-score catalog feature."""
+def top_match_details(matches: DataFrame, areas: DataFrame, catalog: Catalog, keep: Sequence[str] = ()) -> DataFrame:
+    """One formatted line per top match and per non-score catalog feature, with the columns ``keep``."""
     feats = catalog.features
     wide = matches.join(areas, "fips", "left")
     stacked = wide.select(
         "request_id",
         "rank",
         "fips",
+        *keep,
         F.explode(
             F.array(
                 *[
@@ -179,6 +182,7 @@ def top_match_details(matches: DataFrame, areas: DataFrame, catalog: Catalog) ->
         "request_id",
         "rank",
         "fips",
+        *keep,
         F.col("m.position").cast("int").alias("position"),
         F.col("m.metric").alias("metric"),
         F.col("m.value").alias("value"),
