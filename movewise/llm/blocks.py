@@ -2,7 +2,8 @@
 
 A block is the unit that exchanges hashes with the rest of the corpus: what its
 documents share is sent once, so a passage that a third of all documents repeat costs
-one entry for each block, not for each document.
+one entry for each block, not for each document.  Ids that lie far apart make smaller
+blocks: more entries, the same results.
 """
 
 from __future__ import annotations

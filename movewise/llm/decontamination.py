@@ -219,7 +219,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", te
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` with all columns, without the documents that contain a benchmark item."""
+    """``docs`` with all columns, without the documents that contain a benchmark item.
+
+    Rows without an id or a text stay.
+    """
     leaks = find_leaks(docs, benchmark).select(F.col("doc_id").alias("leak_id")).distinct()
     return docs.join(leaks, docs["doc_id"] == leaks["leak_id"], "left_anti")
 

@@ -173,5 +173,8 @@ def judge_quality(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", r
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Judge every document of the corpus."""
-    return judge_quality(spark.read.parquet(f"{tables_dir}/documents.parquet"))
+    """Judge every document of the corpus.
+
+    The rejecting rule is left out: it depends on the measured order of the rules.
+    """
+    return judge_quality(spark.read.parquet(f"{tables_dir}/documents.parquet")).drop("rejected_by")

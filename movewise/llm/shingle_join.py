@@ -285,7 +285,10 @@ def link_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
 
 
 def keep_one_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` with all columns, but of each group of similar documents only the one with the smallest id."""
+    """``docs`` with all columns, but of each group of similar documents only the one with the smallest id.
+
+    Documents without words or without an id stay.  Rows that repeat an id stay or go together.
+    """
     copies = link_documents(docs, doc_id, text).where("component_id != doc_id").select(F.col("doc_id").alias("copy_id")).distinct()
     return docs.join(copies, docs[doc_id] == copies["copy_id"], "left_anti")
 
