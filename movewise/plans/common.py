@@ -110,10 +110,17 @@ class Inputs:
 
         return feature_medians(self.areas, self.catalog)
 
+    @cached_property
+    def peer_model(self):
+        """The shared peer model, fitted once for all jobs on these inputs."""
+        from movewise.operators import economy, peers
+
+        return peers.fit_peer_model(economy.build_economic_table(self.survey))
+
     def with_requests(self, requests: DataFrame) -> "Inputs":
         """The same inputs with another requests table (e.g. one micro-batch)."""
         other = Inputs(self.spark, self.tables_dir)
-        for name in ("catalog_df", "catalog", "areas", "postal", "survey", "names", "shapes", "medians"):
+        for name in ("catalog_df", "catalog", "areas", "postal", "survey", "names", "shapes", "medians", "peer_model"):
             if name in self.__dict__:
                 other.__dict__[name] = self.__dict__[name]
         other.__dict__["requests"] = requests

@@ -31,7 +31,7 @@ DEFAULT_INCOME = 150000
 
 
 def shared_model(inp: Inputs) -> peers.PeerModel:
-    return peers.fit_peer_model(economic_table(inp))
+    return inp.peer_model
 
 
 def projected_points(inp: Inputs) -> tuple[DataFrame, list[str]]:
@@ -105,7 +105,7 @@ def requests_with_probe(inp: Inputs, model: peers.PeerModel, econ: DataFrame) ->
 def assign_probe_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     inp = Inputs(spark, tables_dir)
     econ = economic_table(inp)
-    model = peers.fit_peer_model(econ)
+    model = inp.peer_model
     return requests_with_probe(inp, model, econ).select(
         "request_id", "origin_fips", F.col("cluster").cast("int").alias("cluster")
     )
@@ -145,7 +145,7 @@ def peer_groups_batch(inp: Inputs) -> tuple[DataFrame, DataFrame]:
     rather than repeating it per request.
     """
     econ = economic_table(inp)
-    model = peers.fit_peer_model(econ)
+    model = inp.peer_model
     members = write_result(inp.spark, model.members(), "peer_members")
     sizes = members.groupBy("cluster").agg(F.count(F.lit(1)).alias("_size"))
     reqs = requests_with_probe(inp, model, econ)
@@ -192,7 +192,7 @@ def recommend_one_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _cluster_requests(inp: Inputs, banded: bool) -> tuple[DataFrame, DataFrame]:
     econ = economic_table(inp)
-    model = peers.fit_peer_model(econ)
+    model = inp.peer_model
     members = write_result(inp.spark, model.members(), "peer_members")
     sig = signature_requests(inp, positive_logs=not banded)
     if banded:

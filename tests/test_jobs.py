@@ -65,6 +65,14 @@ def test_requests_without_economic_origin_have_no_peer_group(spark, tiny_dir):
         peers.peer_group(econ, "no such area", 50000)
 
 
+def test_micro_batches_share_one_peer_model(spark, tiny_dir):
+    inp = Inputs(spark, tiny_dir)
+    model = inp.peer_model
+    batch = inp.with_requests(inp.requests.limit(20))
+    assert batch.peer_model is model
+    assert peers.recommend_batch(batch).select("request_id").distinct().count() <= 20
+
+
 def test_results_of_two_folders_stay_apart(spark, tiny_dir, small_dir):
     tiny = build_economic_table_job(spark, tiny_dir)
     n = tiny.count()
