@@ -157,8 +157,12 @@ def searcher(items: list[Item], vectors: np.ndarray, idf: np.ndarray, rows: np.n
         end = np.repeat(first[1:], count)
         if not len(begin):
             return
-        sums = np.concatenate([np.add.reduceat(weights[rows[feature[begin[lo] : begin[hi] if hi < len(begin) else len(feature)]]], begin[lo:hi] - begin[lo], axis=0)
-                               for lo in range(0, len(begin), 2048) for hi in [min(lo + 2048, len(begin))]])
+        row = np.append(rows[feature], len(weights) - 1)
+        sums = np.zeros((len(begin), weights.shape[1]), np.float32)
+        for lo in range(0, len(begin), 1024):
+            part = slice(lo, lo + 1024)
+            for k in range(STEP):
+                sums[part] += weights[row[np.where(begin[part] + k < end[part], begin[part] + k, -1)]]
         mass = np.concatenate([[0.0], np.cumsum(squares[feature])])
         for size in np.unique(steps):
             own = np.flatnonzero(steps == size)

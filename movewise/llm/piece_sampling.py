@@ -25,6 +25,10 @@ from pyspark.sql import functions as F
 from movewise.llm.spans import BASE, BYTE_CODES, Texts, mix, span_hash, span_sums, texts_of
 
 BLANK, NEWLINE = 0x20, 0x0A
+#: Bytes of text that share their lattices, which take some hundred times the memory.
+SLICE = 1 << 19
+#: Leading bits of a hash that tell where its prefixes begin.
+LEAD = 20
 #: Log weight of a single byte without a piece of its own.
 BYTE_WEIGHT = -20.0
 
@@ -34,6 +38,7 @@ class Pieces:
     """A vocabulary as arrays: every prefix of a piece by its hash, and each id's bytes."""
 
     prefixes: np.ndarray
+    begin: np.ndarray
     piece: np.ndarray
     weight: np.ndarray
     of_byte: np.ndarray
@@ -82,7 +87,23 @@ def load_pieces(model_file: str, sharpness: float = 1.0) -> Pieces:
     ids = ids[order][first]
     rank = np.zeros(len(texts))
     rank[whole] = np.arange(len(whole))
-    return Pieces(keys[order][first], ids, -sharpness * np.log(rank[ids] + 10), of_byte, data, offsets)
+    keys = np.append(keys[order][first], np.uint64(0))
+    begin = np.searchsorted(keys[:-1], np.arange((1 << LEAD) + 1, dtype=np.uint64) << np.uint64(64 - LEAD))
+    begin[-1] = len(keys) - 1
+    return Pieces(keys, begin, ids, -sharpness * np.log(rank[ids] + 10), of_byte, data, offsets)
+
+
+def find_prefixes(pieces: Pieces, h: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of the hashes are prefixes of pieces, and the number of each of those."""
+    lead = (h >> np.uint64(64 - LEAD)).astype(np.int64)
+    place, stop = pieces.begin[lead], pieces.begin[lead + 1]
+    open_ = np.flatnonzero(place < stop)
+    while len(open_):
+        open_ = open_[pieces.prefixes[place[open_]] != h[open_]]
+        place[open_] += 1
+        open_ = open_[place[open_] < stop[open_]]
+    known = np.flatnonzero(place < stop)
+    return known, place[known]
 
 
 def segment_starts(data: np.ndarray, texts: np.ndarray) -> np.ndarray:
@@ -100,8 +121,9 @@ def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Lattice:
-    """Edges by end node; ``reach`` is the node plus the chance of this or an earlier edge into it."""
+    """Edges by end node, from ``first`` on; ``reach`` is the chance of this or an earlier edge into the node."""
 
+    first: np.ndarray
     reach: np.ndarray
     size: np.ndarray
     piece: np.ndarray
@@ -117,9 +139,8 @@ def build_lattice(pieces: Pieces, data: np.ndarray, sizes: np.ndarray) -> Lattic
     n = 1
     while len(at):
         h = extend(h, data[at + n - 1])
-        place = np.searchsorted(pieces.prefixes, h).clip(max=len(pieces.prefixes) - 1)
-        known = pieces.prefixes[place] == h
-        at, h, place = at[known], h[known], place[known]
+        known, place = find_prefixes(pieces, h)
+        at, h = at[known], h[known]
         whole = pieces.piece[place] >= 0
         edges.append((at[whole], np.full(whole.sum(), n), pieces.piece[place[whole]], pieces.weight[place[whole]]))
         more = at + n < end[at]
@@ -127,7 +148,9 @@ def build_lattice(pieces: Pieces, data: np.ndarray, sizes: np.ndarray) -> Lattic
     tail, size, piece, weight = (np.concatenate(x) for x in zip(*edges))
     node = tail + segment[tail]
     depth = tail + size - start[segment[tail]]
-    order = np.lexsort([node + size, depth])
+    # One number for each edge, so that equal segments have their edges in the same order in every slice.
+    single = np.arange(len(tail)) < len(data)
+    order = np.argsort(((depth * (len(data) + len(sizes)) + node + size) * (size.max(initial=0) + 1) + size) * 2 + single)
     node, size, piece, weight, depth = node[order], size[order], piece[order], weight[order], depth[order]
     head = node + size
     first = np.flatnonzero(np.diff(head, prepend=-1))
@@ -144,10 +167,11 @@ def build_lattice(pieces: Pieces, data: np.ndarray, sizes: np.ndarray) -> Lattic
         total[head[first[a:b]]] = top + np.log(mass)
         chance[lo:hi] = value / np.repeat(mass, runs[a:b])
     sums = np.cumsum(chance)
-    reach = head + sums - np.repeat(sums[first] - chance[first], runs)
-    reach[first + runs - 1] = head[first] + 1
+    reach = sums - np.repeat(sums[first] - chance[first], runs)
+    reach[first + runs - 1] = 2
     order = np.argsort(head, kind="stable")
-    return Lattice(reach[order], size[order], piece[order])
+    begin = np.concatenate([[0], np.cumsum(np.bincount(head, minlength=len(total)))])
+    return Lattice(begin, reach[order], size[order], piece[order])
 
 
 def sample_pieces(pieces: Pieces, texts: Texts, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -166,7 +190,11 @@ def sample_pieces(pieces: Pieces, texts: Texts, keys: np.ndarray) -> tuple[np.nd
     count = np.zeros(len(start), np.int64)
     while len(live):
         u = (mix(seed[live] + left.astype(np.uint64) * np.uint64(BASE)) >> np.uint64(11)) * 2.0**-53
-        edge = np.searchsorted(lattice.reach, base[live] + left + u, side="right").clip(max=max(0, len(lattice.reach) - 1))
+        edge = lattice.first[base[live] + left]
+        behind = np.flatnonzero(lattice.reach[edge] <= u)
+        while len(behind):
+            edge[behind] += 1
+            behind = behind[lattice.reach[edge[behind]] <= u[behind]]
         drawn.append((live, lattice.piece[edge].astype(np.int32)))
         count[live] += 1
         left = left - lattice.size[edge]
@@ -200,7 +228,7 @@ def encode_texts(docs: DataFrame, pieces: Pieces, doc_id: str = "doc_id", text:
 def _encoder(pieces: Pieces) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for texts in texts_of(batch["text"]):
+            for texts in texts_of(batch["text"], SLICE):
                 ids = batch["doc_id"].slice(texts.first, len(texts))
                 found, first = sample_pieces(pieces, texts, ids.fill_null(0).to_numpy())
                 yield pa.RecordBatch.from_arrays([ids, pa.ListArray.from_arrays(first.astype(np.int32), found)], ["doc_id", "pieces"])
