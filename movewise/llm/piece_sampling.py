@@ -42,6 +42,7 @@ class Pieces:
     piece: np.ndarray
     weight: np.ndarray
     of_byte: np.ndarray
+    covered: np.ndarray
     data: np.ndarray
     offsets: np.ndarray
 
@@ -90,7 +91,8 @@ def load_pieces(model_file: str, sharpness: float = 1.0) -> Pieces:
     keys = np.append(keys[order][first], np.uint64(0))
     begin = np.searchsorted(keys[:-1], np.arange((1 << LEAD) + 1, dtype=np.uint64) << np.uint64(64 - LEAD))
     begin[-1] = len(keys) - 1
-    return Pieces(keys, begin, ids, -sharpness * np.log(rank[ids] + 10), of_byte, data, offsets)
+    covered = np.isin(np.arange(256), [texts[i][0] for i in whole if sizes[i] == 1])
+    return Pieces(keys, begin, ids, -sharpness * np.log(rank[ids] + 10), of_byte, covered, data, offsets)
 
 
 def find_prefixes(pieces: Pieces, h: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -135,7 +137,8 @@ def build_lattice(pieces: Pieces, data: np.ndarray, sizes: np.ndarray) -> Lattic
     start = np.cumsum(sizes) - sizes
     end = (start + sizes)[segment]
     at, h = np.arange(len(data)), np.zeros(len(data), np.uint64)
-    edges = [(at, np.ones(len(data), np.int64), pieces.of_byte[data], np.full(len(data), BYTE_WEIGHT))]
+    bare = np.flatnonzero(~pieces.covered[data])
+    edges = [(bare, np.ones(len(bare), np.int64), pieces.of_byte[data[bare]], np.full(len(bare), BYTE_WEIGHT))]
     n = 1
     while len(at):
         h = extend(h, data[at + n - 1])
@@ -149,8 +152,7 @@ def build_lattice(pieces: Pieces, data: np.ndarray, sizes: np.ndarray) -> Lattic
     node = tail + segment[tail]
     depth = tail + size - start[segment[tail]]
     # One number for each edge, so that equal segments have their edges in the same order in every slice.
-    single = np.arange(len(tail)) < len(data)
-    order = np.argsort(((depth * (len(data) + len(sizes)) + node + size) * (size.max(initial=0) + 1) + size) * 2 + single)
+    order = np.argsort((depth * (len(data) + len(sizes)) + node + size) * (size.max(initial=0) + 1) + size)
     node, size, piece, weight, depth = node[order], size[order], piece[order], weight[order], depth[order]
     head = node + size
     first = np.flatnonzero(np.diff(head, prepend=-1))
