@@ -50,7 +50,7 @@ def stretches_of(texts: Texts) -> Stretches:
     least = (span_hash(sums, at, at + GRAM) & ~PLACE) | at.astype(np.uint64)
     width = 1
     while width * 2 <= LENGTH - GRAM + 1:
-        least = np.minimum(least[: len(least) - width], least[width:])
+        least = np.minimum(least[: max(0, len(least) - width)], least[width:])
         width *= 2
     rest = LENGTH - GRAM + 1 - width
     least = np.minimum(least[: max(0, len(least) - rest)], least[rest:])

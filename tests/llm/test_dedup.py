@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import re
 
-from movewise.llm.byte_dedup import remove_repeated_strings
+import pyarrow as pa
+
+from movewise.llm.byte_dedup import remove_repeated_strings, stretches_of
 from movewise.llm.components import connect
 from movewise.llm.line_templates import drop_template_lines
 from movewise.llm.passage_dedup import remove_repeated_passages
 from movewise.llm.shingle_join import keep_one_of_each, link_documents
+from movewise.llm.spans import texts_of
 
 WORD = re.compile("[^\x20\x09-\x0d]+")
 
@@ -48,6 +51,13 @@ def test_strings(docs, texts):
     assert sorted((*r[:4], bytes(r.kept)) for r in remove_repeated_strings(docs).collect()) == sorted(expected)
 
 
+def test_strings_of_a_single_short_text():
+    for size in range(201):
+        (texts,) = texts_of(pa.array(["a" * size]))
+        found = stretches_of(texts)
+        assert (found.last - found.first + 1).sum() == max(0, size - 99)
+
+
 def shingles(text: str) -> set:
     words = WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text))
     return {tuple(words[k : k + 5]) for k in range(max(1, len(words) - 4))} if words else set()
