@@ -97,9 +97,9 @@ def point_width(size: int) -> int:
     return 1 << (band if band < 7 else band - 1)
 
 
-def point_of(shingles: np.ndarray, width: int) -> np.ndarray:
-    """Counts of the shingles in ``width`` equal groups; hashing keeps each far below 255."""
-    return np.bincount((shingles >> np.uint64(65 - width.bit_length())).astype(np.int64), minlength=width).astype(np.uint8)
+def point_of(shingles: np.ndarray, width: int, kind: np.dtype | type) -> np.ndarray:
+    """Counts of the shingles in ``width`` equal groups, as numbers of a kind that holds them."""
+    return np.bincount((shingles >> np.uint64(65 - width.bit_length())).astype(np.int64), minlength=width).astype(kind)
 
 
 def sketch(packed: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -117,7 +117,8 @@ def sketch(packed: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     np.cumsum(mix(found + np.uint64(seed)), out=sums[1:])
                     tells.append((sums[first[1:]] - sums[first[:-1]]).view(np.int64))
                 owners, keys = group_keys(found, size, owner)
-                points = [point_of(found[a:b], point_width(b - a)) for a, b in zip(first[:-1], first[1:])]
+                # At a set's own width, hashing keeps each count far below 255.
+                points = [point_of(found[a:b], point_width(b - a), np.uint8) for a, b in zip(first[:-1], first[1:])]
                 yield pa.RecordBatch.from_arrays([
                     docs["doc_id"].combine_chunks().slice(texts.first, len(texts)), pa.array(size), pa.array(tells[0]), pa.array(tells[1]),
                     binary_pieces(keys, np.searchsorted(owners, np.arange(len(texts) + 1))),
@@ -240,14 +241,15 @@ def true_links(cluster: pa.Table) -> pa.Table:
     ids, size = cluster["doc_id"].to_numpy(), np.array([len(s) for s in sets])
     order = np.lexsort([ids, size])
     sets = [sets[k] for k in order]
-    width = point_width(size.min())
+    # The smallest set gives the width, so a group may hold any share of a much larger one.
+    width, kind = point_width(size.min()), np.min_scalar_type(size.max())
 
     def verify(i: int, j: int) -> bool:
         at = np.searchsorted(sets[j], sets[i]).clip(max=len(sets[j]) - 1)
         shared = int((sets[j][at] == sets[i]).sum())
         return 100 * shared >= PERCENT * (len(sets[i]) + len(sets[j]) - shared)
 
-    label = link_points(np.array([point_of(s, width) for s in sets]), size[order], verify)
+    label = link_points(np.array([point_of(s, width, kind) for s in sets]), size[order], verify)
     a, b = star_links(ids[order], label)
     return pa.table({"a": a[a != b], "b": b[a != b]})
 

@@ -79,6 +79,16 @@ def test_similar_documents(docs, texts):
     assert {r.doc_id for r in kept.collect()} == {*component.values(), None}
 
 
+def test_versions_of_a_growing_document(spark):
+    """A made-up page saved again and again: only neighbouring versions are similar."""
+    sizes = [100]
+    while sizes[-1] < 20_000:
+        sizes.append(sizes[-1] * 5 // 4)
+    rows = [(k, " ".join(f"w{n}" for n in range(size + 4))) for k, size in enumerate(sizes)]
+    found = link_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, found)) == [(k, size, 0) for k, size in enumerate(sizes)]
+
+
 def test_components_of_a_long_path(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 90), (90, 95), (7, 7)], "a long, b long")
     found = {r.node: r.component for r in connect(links).collect()}
