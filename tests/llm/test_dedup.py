@@ -113,6 +113,28 @@ def test_template_lines(spark):
             assert (got[i] or "") == (text or "")
 
 
+def spelled(n: int) -> str:
+    """A word for each number, without digits."""
+    return "".join("abcdefghij"[int(d)] for d in str(n))
+
+
+def page_words(k: int, n: int) -> str:
+    return " ".join(f"{spelled(k)}x{spelled(m)}" for m in range(n))
+
+
+def test_lines_of_pages_with_much_boilerplate_or_many_copies(spark):
+    """Made-up pages: a long notice above little text, and a footer that a much copied page has too."""
+    notice = "\n".join(f"notice {page_words(1000 + k, 9)}" for k in range(8))
+    footer = "all rights to this page are reserved"
+    story = "\n".join(f"story {page_words(2000 + k, 9)}" for k in range(20))
+    rows = [(k, f"{notice}\n{page_words(k, 30)}") for k in range(12)]
+    rows += [(100 + k, f"{page_words(100 + k, 30)}\n{footer}") for k in range(12)]
+    rows += [(200 + k, f"{story}\nsaved {spelled(k)} today\n{footer}") for k in range(60)]
+    cleaned = {r.doc_id: r.text for r in drop_template_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    for i, text in rows:
+        assert cleaned[i].rstrip("\n") == text.replace(notice + "\n", "").replace("\n" + footer, "")
+
+
 def test_empty_tables(no_docs):
     assert remove_repeated_passages(no_docs).count() == 0
     assert remove_repeated_strings(no_docs).count() == 0
