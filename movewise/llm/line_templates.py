@@ -4,6 +4,7 @@ A fixed-depth tree parses every line: by its number of words, then by its leadin
 then by the rest.  Words with digits are variable fields at any depth.  In the rest, one
 of FIELDS stretches may vary too, which gives a line that many templates besides its own.
 
+Lines of one or two words, such as any line of a script without blanks, count as they are.
 
 A template recurs when many documents that are otherwise unrelated have it.  Documents are
 told apart by what they have besides common templates.  Where that is next to nothing, the
@@ -26,7 +27,7 @@ from movewise.llm.spans import BASE, Texts, Words, binary_pieces, binary_values,
 
 LEADING = 3
 FIELDS = 3
-#: Lines with fewer words are left alone; from LONG words on, a stretch may vary.
+#: Lines with fewer words have no variable fields; from LONG words on, a stretch may vary.
 SHORT, LONG = 3, 9
 #: Unrelated documents that must have a template.
 RECURS = 10
@@ -81,7 +82,9 @@ def line_templates(texts: Texts) -> Lines:
         return mix(mix(path * np.uint64(BASE) + before) * np.uint64(BASE) + behind + (end - begin).astype(np.uint64))
 
     whole = np.flatnonzero(size >= SHORT)
-    lines, keys = [whole], [key(whole, last[whole], last[whole])]
+    short = np.flatnonzero((size > 0) & (size < SHORT))
+    exact = mix(span_hash(span_sums(hashes), first[short], last[short]) + size[short].astype(np.uint64))
+    lines, keys = [short, whole], [exact, key(whole, last[whole], last[whole])]
     line = np.flatnonzero(size >= LONG)
     for k in range(FIELDS):
         rest = size[line] - LEADING

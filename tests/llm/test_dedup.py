@@ -135,6 +135,13 @@ def test_lines_of_pages_with_much_boilerplate_or_many_copies(spark):
         assert cleaned[i].rstrip("\n") == text.replace(notice + "\n", "").replace("\n" + footer, "")
 
 
+def test_short_lines_and_lines_without_blanks(spark):
+    """Made-up pages with a label of one word, one of two, and a Chinese notice."""
+    rows = [(k, f"les.\n{page_words(k, 20)}\nand ornd.\n版权所有不得转载\n第{'一二三四五六七八九十百千'[k]}页正文") for k in range(12)]
+    cleaned = {r.doc_id: r.text for r in drop_template_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert cleaned == {k: "\n".join(text.split("\n")[1::3]) for k, text in rows}
+
+
 def test_empty_tables(no_docs):
     assert remove_repeated_passages(no_docs).count() == 0
     assert remove_repeated_strings(no_docs).count() == 0
