@@ -1,11 +1,12 @@
 """Quotation linking: from messages that quote each other to reply-ordered threads.
 
-Lines that start with ``>`` are quoted, one level per mark.  Each quoted line is
-normalised, hashed and brought together with the messages of the conversation that
-wrote it; the reply hangs below the newest of them that came earlier.  Quotes are then
-left out of the text.
+Lines that start with ``>`` are quoted, one level per mark.  What a message quotes at one
+level is a passage.  It is normalised, hashed and brought together with the messages of
+the conversation that wrote exactly that; the reply hangs below the newest of them that
+came earlier.  If there is none, the quote is partial, and the reply hangs below the
+message that wrote most of its lines.  Quotes are then left out of the text.
 
-A conversation may hold any share of all messages: lines are keyed by conversation and
+A conversation may hold any share of all messages: passages are keyed by conversation and
 hash, and turns are numbered in blocks of BLOCK turns with running offsets.
 """
 
@@ -39,21 +40,35 @@ def quote_levels(messages: DataFrame) -> DataFrame:
         "own_text", F.trim(F.array_join(F.transform(own, lambda x: x["line"]), "\n")))
 
 
+def passages(levels: DataFrame) -> DataFrame:
+    """(conv_id, turn, level, written, passage): the normal lines of each level of a message, and their hash."""
+    lines = F.transform("lines", lambda x: F.struct(x["level"].alias("level"), normal(x["line"]).alias("line")))
+    filled = levels.select("conv_id", "turn", F.filter(lines, lambda x: x["line"] != "").alias("filled"))
+    each = filled.select("conv_id", "turn", "filled", F.explode(F.array_distinct(F.transform("filled", lambda x: x["level"]))).alias("level"))
+    written = F.transform(F.filter("filled", lambda x: x["level"] == F.col("level")), lambda x: x["line"])
+    return each.select("conv_id", "turn", "level", written.alias("written")).withColumn("passage", F.md5(F.array_join("written", "\n")))
+
+
 def link_replies(levels: DataFrame) -> DataFrame:
-    """(conv_id, turn, quoted): the newest earlier turn that wrote a line quoted at the lowest level.
+    """(conv_id, turn, quoted): the earlier turn that wrote what is quoted at the lowest level.
 
-    Lines are matched one by one, so a reply may quote a part of a message.  For each
-    line, one pass in turn order carries the last turn that wrote it, which takes no
-    pairs of equal lines.
+    For each passage, one pass in turn order carries the last turn that wrote it, which
+    takes no pairs of equal messages.  Only the lines of partial quotes meet every
+    earlier message that wrote them: the one with the most lines counts, then the newest.
     """
-    rows = levels.select("conv_id", "turn", F.explode("lines").alias("x")).select(
-        "conv_id", "turn", F.col("x.level").alias("level"), normal(F.col("x.line")).alias("line"))
-    keyed = rows.where("line != ''").select("conv_id", "turn", "level", F.md5("line").alias("line"))
-    earlier = Window.partitionBy("conv_id", "line").orderBy("turn").rangeBetween(Window.unboundedPreceding, -1)
+    found = passages(levels)
+    earlier = Window.partitionBy("conv_id", "passage").orderBy("turn").rangeBetween(Window.unboundedPreceding, -1)
     wrote = F.last(F.when(F.col("level") == 0, F.col("turn")), ignorenulls=True).over(earlier)
-    met = keyed.withColumn("quoted", wrote).where("level > 0 and quoted is not null")
-    return met.groupBy("conv_id", "turn").agg(
-        F.max_by("quoted", F.struct(-F.col("level"), F.col("quoted"))).alias("quoted"))
+    met = found.withColumn("quoted", wrote).where("level > 0")
+    lowest = F.min(F.when(F.col("quoted").isNotNull(), F.col("level"))).over(Window.partitionBy("conv_id", "turn"))
+    met = met.withColumn("lowest", lowest)
+    whole = met.where("level = lowest").select("conv_id", "turn", "level", F.size("written").cast("long").alias("n"), "quoted")
+    lines = met.where("lowest is null or level < lowest").select("conv_id", "turn", "level", F.explode("written").alias("line"))
+    writers = found.where("level = 0").select("conv_id", F.col("turn").alias("quoted"), F.explode(F.array_distinct("written")).alias("line"))
+    partial = lines.join(writers, ["conv_id", "line"]).where("quoted < turn").groupBy("conv_id", "turn", "level", "quoted").agg(
+        F.count("*").alias("n")).select("conv_id", "turn", "level", "n", "quoted")
+    return whole.union(partial).groupBy("conv_id", "turn").agg(
+        F.max_by("quoted", F.struct(-F.col("level"), "n", "quoted")).alias("quoted"))
 
 
 def previous_turns(turns: DataFrame) -> DataFrame:

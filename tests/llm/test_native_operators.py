@@ -54,3 +54,15 @@ def test_threads(spark):
         (1, 4, 3, 4, 0, ""),
     ]
     assert got.where("conv_id = 2").count() == 1
+
+
+def test_replies_to_messages_with_common_lines(spark):
+    """Made-up messages that share a closing line; turn 3 quotes all of turn 0, turn 4 a part of it."""
+    rows = [
+        (0, "The train is late.\nWe wait at the gate.\nThanks"), (1, "Thanks"), (2, "The gate is closed.\nThanks"),
+        (3, "> The train is late.\n> We wait at the gate.\n> Thanks\nFine."),
+        (4, "> We wait at the gate.\nWhich one?\n> The train is late.\n> Thanks a lot\n> Thanks"), (5, "> Thanks\nWelcome."),
+        (6, "> The train is late.\n> Thanks\nStill?"),
+    ]
+    got = thread_messages(spark.createDataFrame([(1, k, "user", t) for k, t in rows], "conv_id long, turn long, role string, text string"))
+    assert {r.turn: r.parent for r in got.collect()} == {0: None, 1: 0, 2: 1, 3: 0, 4: 0, 5: 1, 6: 0}
