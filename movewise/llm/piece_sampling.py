@@ -241,10 +241,11 @@ def _encoder(pieces: Pieces) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa
 def decode_texts(encoded: DataFrame, pieces: Pieces) -> DataFrame:
     """(doc_id, text) of (doc_id, pieces); no pieces give an empty text."""
     return encoded.select("doc_id", F.coalesce("pieces", F.array().cast("array<int>")).alias("pieces")).mapInArrow(
-        _decoder(pieces), "doc_id long, text string")
+        _decoder(pieces, ["doc_id"]), "doc_id long, text string")
 
 
-def _decoder(pieces: Pieces) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _decoder(pieces: Pieces, columns: list[str]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The given columns, and the text that ``pieces`` stand for."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for lo in range(0, len(batch), 500):
@@ -253,21 +254,25 @@ def _decoder(pieces: Pieces) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa
                 first = lists.offsets.to_numpy()
                 data, offsets = join_pieces(pieces, lists.flatten().to_numpy(), first - first[0])
                 text = pa.Array.from_buffers(pa.large_binary(), len(rows), [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data)])
-                yield pa.RecordBatch.from_arrays([rows["doc_id"], text.cast(pa.string())], ["doc_id", "text"])
+                yield pa.RecordBatch.from_arrays([*(rows[c] for c in columns), text.cast(pa.string())], [*columns, "text"])
 
     return run
 
 
-def encode_documents(docs: DataFrame, model_file: str | None = None) -> DataFrame:
-    """doc_id, n_pieces and pieces of every document.
+def default_pieces() -> Pieces:
+    """``piece_bpe_32k.model`` in the folder that TOKENIZER_DIR names; only Spark's driver reads it."""
+    return load_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
 
-    The model defaults to ``piece_bpe_32k.model`` in the folder that TOKENIZER_DIR names;
-    only Spark's driver reads it.
-    """
-    pieces = load_pieces(model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+
+def encode_documents(docs: DataFrame, model_file: str | None = None) -> DataFrame:
+    """doc_id, n_pieces and pieces of every document, by the default pieces or those of a model file."""
+    pieces = load_pieces(model_file) if model_file else default_pieces()
     return encode_texts(docs, pieces).select("doc_id", F.size("pieces").alias("n_pieces"), "pieces")
 
 
 def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document of the corpus as sampled pieces."""
-    return encode_documents(spark.read.parquet(f"{tables_dir}/documents.parquet"))
+    """Every document of the corpus as sampled pieces, with a digest of the text that they give back."""
+    pieces = default_pieces()
+    encoded = encode_texts(spark.read.parquet(f"{tables_dir}/documents.parquet"), pieces)
+    decoded = encoded.mapInArrow(_decoder(pieces, ["doc_id", "pieces"]), "doc_id long, pieces array<int>, text string")
+    return decoded.select("doc_id", F.size("pieces").alias("n_pieces"), "pieces", F.sha2("text", 256).alias("text_sha256"))

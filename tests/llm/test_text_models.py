@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from movewise.llm.decontamination import find_leaks
 from movewise.llm.language_id import fit_languages, predict_languages
-from movewise.llm.piece_sampling import decode_texts, encode_texts, load_pieces
+from movewise.llm.piece_sampling import decode_texts, document_pieces, encode_texts, load_pieces
 from movewise.llm.suffix_tree_lm import score_texts
 
 WORD = re.compile("[^\x20\x09-\x0d]+")
@@ -32,6 +32,13 @@ def test_pieces_give_back_every_text(spark, docs, texts, pieces):
     assert back == sorted(map(repr, both.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).collect()))
 
 
+def test_document_pieces_tell_what_they_give_back(spark, docs, tmp_path):
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    got = document_pieces(spark, str(tmp_path)).select("doc_id", "text_sha256").collect()
+    sent = docs.select("doc_id", F.sha2(F.coalesce("text", F.lit("")), 256)).collect()
+    assert sorted(map(repr, map(tuple, got))) == sorted(map(repr, map(tuple, sent)))
+
+
 def test_pieces_depend_on_the_key_alone(docs, pieces):
     once = sorted(map(repr, encode_texts(docs, pieces).collect()))
     assert once == sorted(map(repr, encode_texts(docs.repartition(7), pieces).collect()))
