@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 #: Document ids in a block.
 BLOCK_IDS = 1024
@@ -21,17 +21,20 @@ BLOCK_IDS = 1024
 BUCKET_DOCS = 1000
 
 
+def new_path(spark: SparkSession) -> str:
+    """An unused path in the folder that the cluster shares; ``spark.checkpoint.dir`` names it."""
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root:
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    return f"{root.rstrip('/')}/movewise-llm/{uuid.uuid4().hex}"
+
+
 def through_table(df: DataFrame) -> DataFrame:
     """``df`` written to the folder that the cluster shares, and read back.
 
-    That cuts the lineage: an executor lost later costs only its own tasks.  The
-    session's ``spark.checkpoint.dir`` names the folder.
+    That cuts the lineage: an executor lost later costs only its own tasks.
     """
-    spark = df.sparkSession
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    path = f"{root.rstrip('/')}/movewise-llm/{uuid.uuid4().hex}"
+    spark, path = df.sparkSession, new_path(df.sparkSession)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
