@@ -19,12 +19,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from movewise.llm.blocks import through_table
-from movewise.llm.distinct_tokens import text_slices
+from movewise.llm.distinct_tokens import parts_of, text_bytes, text_slices
 from movewise.llm.spans import LOWER
 
 BATCHES = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 #: Text of a block, in bytes.
-BLOCK = 16 << 20
+BLOCK = 8 << 20
 #: Numbers on a tile's side, and pairs from which a tile is counted by direct address.
 SIDE, DENSE = 1024, 1 << 16
 #: Bytes between words, and those that end a piece of text, which phrases don't cross.
@@ -39,22 +39,13 @@ NONE = -1
 
 def phrase_words(texts: pa.LargeStringArray) -> tuple[pa.LargeStringArray, np.ndarray, np.ndarray]:
     """All words with A-Z in lower case, where each text's begin, and whether a word begins a piece."""
-    filled = pc.fill_null(texts, pa.scalar("", pa.large_string()))
-    offsets = np.frombuffer(filled.buffers()[1], np.int64)[filled.offset : filled.offset + len(filled) + 1]
-    data = LOWER[np.frombuffer(filled.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]]]
-    offsets, ends = offsets - offsets[0], ENDS[data]
-    inside = ~(BETWEEN[data] | ends)
-    begin = inside.copy()
-    begin[1:] &= ~inside[:-1]
-    edges = offsets[:-1][offsets[:-1] < len(data)]
-    begin[edges] = inside[edges]
-    starts = np.flatnonzero(begin)
+    data, offsets = text_bytes(texts)
+    data, ends = LOWER[data], ENDS[data]
+    words, starts = parts_of(data, offsets, ~(BETWEEN[data] | ends))
     first = np.searchsorted(starts, offsets)
     apart = np.zeros(len(starts) + 1, bool)
     apart[np.searchsorted(starts, np.flatnonzero(ends))] = True
     apart[first[:-1]] = True
-    bounds = np.searchsorted(np.flatnonzero(inside), np.append(starts, len(data)))
-    words = pa.Array.from_buffers(pa.large_string(), len(starts), [None, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(data[inside])])
     return words, first, apart[:-1]
 
 

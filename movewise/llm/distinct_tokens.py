@@ -7,7 +7,7 @@ takes its tokens from theirs.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import chain
@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 #: Text whose stretches are told apart together, in bytes; a longer text is taken alone.
-SLICE = 32 << 20
+SLICE = 8 << 20
 
 
 def text_slices(column: pa.Array, limit: int = SLICE) -> Iterator[tuple[int, pa.LargeStringArray]]:
@@ -70,7 +70,23 @@ def tokenizer_of(definition: str, specials_as_text: bool = False) -> Tokenizer:
     return made
 
 
-def encode_distinct(texts: pa.Array, encode: Callable[[list[str]], Iterable[list[int]]]) -> tuple[np.ndarray, Lists]:
-    """For each text the number of its distinct text, and the token ids of those."""
-    coded = texts.dictionary_encode()
-    return coded.indices.to_numpy(), Lists.of(encode(coded.dictionary.to_pylist()))
+def text_bytes(texts: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all texts, and where each begins; null counts as empty."""
+    filled = pc.fill_null(texts, pa.scalar("", pa.large_string()))
+    offsets = np.frombuffer(filled.buffers()[1], np.int64)[filled.offset : filled.offset + len(filled) + 1]
+    data = np.frombuffer(filled.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]]
+    return data, offsets - offsets[0]
+
+
+def parts_of(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray, cut: np.ndarray | None = None) -> tuple[pa.LargeStringArray, np.ndarray]:
+    """The runs of bytes that are ``inside``, and where in ``data`` each starts; new ones start at texts and at ``cut``."""
+    begin = inside.copy()
+    begin[1:] &= ~inside[:-1]
+    if cut is not None:
+        begin |= cut
+    edges = offsets[:-1][offsets[:-1] < len(data)]
+    begin[edges] = inside[edges]
+    starts = np.flatnonzero(begin)
+    kept = data[inside]
+    bounds = np.append(np.flatnonzero(begin[inside]), len(kept))
+    return pa.Array.from_buffers(pa.large_string(), len(starts), [None, pa.py_buffer(bounds), pa.py_buffer(kept)]), starts

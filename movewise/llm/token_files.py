@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -20,25 +21,111 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from movewise.llm.blocks import new_path
-from movewise.llm.distinct_tokens import encode_distinct, runs, text_slices, tokenizer_of
+from movewise.llm.distinct_tokens import Lists, parts_of, runs, text_bytes, text_slices, tokenizer_of
+from movewise.llm.spans import LOWER, SPACE
 
 #: The id that ends each document.
 END = 1
 #: Documents between two entries of a file's row index; they are long rows.
 INDEX_ROWS = 1000
+#: Distinct words that are encoded in one call, and those that are encoded as one text.
+PORTION, TOGETHER = 20_000, 200
+#: Words whose ids a worker process keeps: some 50 MB.
+MOST_WORDS = 1_000_000
+LETTER, MARK = (np.isin(np.arange(256), [*x]) for x in (b"abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ", b".,;:!?"))
 FILE_SCHEMA = "doc_id long, shard int, shard_start long, n_tokens long, ids array<int>"
 
 
-def encode_column(definition: str, texts: pa.LargeStringArray, end: int | None) -> pa.ListArray:
-    """The token ids of each text, then ``end``.
+def word_parts(texts: pa.LargeStringArray) -> tuple[pa.LargeStringArray, np.ndarray]:
+    """All words, without the marks after them, which count as words of their own, and where each text's begin.
+
+    The tokenizer drops white space, never joins letters with marks, and ignores case,
+    except in special tokens such as <|endoftext|>.
+    """
+    data, offsets = text_bytes(texts)
+    if not pc.any(pc.match_substring(texts, "<|")).as_py():
+        data = LOWER[data]
+    cut = MARK[data]
+    cut[1:] &= LETTER[data[:-1]]
+    cut[:1] = False
+    words, starts = parts_of(data, offsets, ~SPACE[data], cut)
+    return words, np.searchsorted(starts, offsets)
+
 
-    The tokenizer drops white space and never joins what stands on both sides of it.
+def encode_words(definition: str, words: pa.LargeStringArray) -> Lists:
+    """The token ids of each word.
+
+    Words of letters alone are encoded many at a time: each ends with a token that ends a
+    word.  Where the count of those differs from that of the words, they are encoded singly.
     """
-    tokenizer = tokenizer_of(definition)
-    words = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
-    codes, known = encode_distinct(
-        words.flatten(), lambda new: (x.ids for x in tokenizer.encode_batch_fast(new, add_special_tokens=False)))
-    places = words.offsets.to_numpy() - words.offsets[0].as_py()
+    tokenizer, ends = tokenizer_of(definition), _word_ends(definition)
+    together = pc.utf8_is_alpha(words).to_numpy(zero_copy_only=False)
+    order = np.argsort(~together, kind="stable")
+    texts, count = words.take(pa.array(order)), int(together.sum())
+    values, sizes = [], []
+    for lo in range(0, count, PORTION):
+        part = texts[lo : min(lo + PORTION, count)].to_pylist()
+        chunks = [part[i : i + TOGETHER] for i in range(0, len(part), TOGETHER)]
+        for chunk, found in zip(chunks, tokenizer.encode_batch_fast([" ".join(c) for c in chunks], add_special_tokens=False)):
+            ids = np.array(found.ids, np.int32)
+            last = np.flatnonzero(ends[ids])
+            if len(last) != len(chunk):
+                singly = Lists.of(x.ids for x in tokenizer.encode_batch_fast(chunk, add_special_tokens=False))
+                ids, last = singly.values, singly.first[1:] - 1
+            values.append(ids)
+            sizes.append(np.diff(last, prepend=-1))
+    for lo in range(count, len(texts), PORTION):
+        singly = Lists.of(x.ids for x in tokenizer.encode_batch_fast(texts[lo : lo + PORTION].to_pylist(), add_special_tokens=False))
+        values.append(singly.values)
+        sizes.append(singly.sizes)
+    first = np.concatenate([[0], *sizes]).cumsum()
+    place = np.empty(len(order), np.int64)
+    place[order] = np.arange(len(order))
+    found = Lists(np.concatenate([np.zeros(0, np.int32), *values]), first)
+    return Lists(found.take(place), np.concatenate([[0], np.cumsum(found.sizes[place])]))
+
+
+@lru_cache(maxsize=2)
+def _word_ends(definition: str) -> np.ndarray:
+    """Whether each id ends a word."""
+    vocabulary = tokenizer_of(definition).get_vocab()
+    ends = np.zeros(max(vocabulary.values()) + 1, bool)
+    ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+    return ends
+
+
+class Encoder:
+    """A tokenizer that keeps the ids of words it has met, up to ``MOST_WORDS``, for later texts of a worker process."""
+
+    def __init__(self, definition: str):
+        self.definition, self.words, self.ids = definition, pa.array([], pa.large_string()), Lists.of([])
+
+    def ids_of(self, words: pa.LargeStringArray) -> tuple[Lists, np.ndarray]:
+        """Lists of ids, and which of them each word has."""
+        place = pc.index_in(words, self.words)
+        new = words.filter(place.is_null())
+        if len(self.words) + len(new) > MOST_WORDS:
+            self.words, self.ids = words, encode_words(self.definition, words)
+            return self.ids, np.arange(len(words))
+        made = encode_words(self.definition, new)
+        known = place.fill_null(-1).to_numpy().astype(np.int64)
+        known[known < 0] = len(self.words) + np.arange(len(new))
+        self.words = pa.concat_arrays([self.words, new])
+        self.ids = Lists(np.concatenate([self.ids.values, made.values]), np.concatenate([self.ids.first, self.ids.first[-1] + made.first[1:]]))
+        return self.ids, known
+
+
+@lru_cache(maxsize=1)
+def _encoder(definition: str) -> Encoder:
+    return Encoder(definition)
+
+
+def encode_column(definition: str, texts: pa.LargeStringArray, end: int | None) -> pa.ListArray:
+    """The token ids of each text, then ``end``."""
+    words, places = word_parts(texts)
+    coded = words.dictionary_encode()
+    known, place = _encoder(definition).ids_of(coded.dictionary)
+    codes = place[coded.indices.to_numpy()]
     before = np.concatenate([[0], np.cumsum(known.sizes[codes])])[places]
     values, added = known.take(codes), 0
     if end is not None:
