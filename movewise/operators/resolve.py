@@ -154,19 +154,45 @@ def resolve_origins(requests: DataFrame, postal: DataFrame) -> DataFrame:
 
 
 def feature_medians(areas: DataFrame, catalog: Catalog) -> dict[str, float | None]:
-    """Exact median of every selectable feature over its non-NULL values."""
-    found = exact_quantiles(areas, {f.feature: F.col(f.feature) for f in catalog.features}, [0.5])
+    """Exact median of every feature that can need a default target, over its non-NULL values."""
+    numeric = [f.feature for f in catalog.features if f.direction == "user" and not f.is_categorical]
+    found = exact_quantiles(areas, {c: F.col(c) for c in numeric}, [0.5]) if numeric else {}
     return {name: values and values[0] for name, values in found.items()}
 
 
+#: Default numeric targets are multiples of this.
+TARGET_STEP = 10_000.0
+
+
+def default_targets(catalog: Catalog, medians: dict[str, float | None]) -> dict[str, float | None]:
+    """The numeric target of each user-direction feature when a request names none.
+
+    That is the median rounded to ``TARGET_STEP`` (halves to even), but at least one step
+    on log-scale features, where a target of 0 would be infinitely far from every area.
+    """
+    out = {}
+    for f in catalog.features:
+        if f.direction == "user" and not f.is_categorical:
+            median = medians.get(f.feature)
+            rounded = None if median is None else round(median / TARGET_STEP) * TARGET_STEP
+            out[f.feature] = max(rounded, TARGET_STEP) if rounded is not None and f.is_log else rounded
+    return out
+
+
+def number_map(values: dict[str, float | None]) -> Column:
+    """Literal map from column name to number."""
+    if not values:
+        return F.create_map().cast("map<string,double>")
+    return F.create_map(*[x for k, v in values.items() for x in (F.lit(k), F.lit(v).cast("double"))])
+
+
 def resolve_preferences(requests: DataFrame, catalog: Catalog, medians: dict[str, float | None]) -> DataFrame:
     """(request_id, priority, feature, weight, target_num, target_label) per distinct pick.
 
     Only requests whose picks are non-empty and all known.  A repeated feature
     keeps its first place.  User-direction features get a target: the label of
     their first targets entry or the third option; and, unless categorical,
-    the entry's number or the feature's median rounded to 10,000 (halves to
-    even).
+    the entry's number or the default of ``default_targets``.
     """
     feats = picked_features(catalog)
     valid = requests.where((F.size("picks") > 0) & F.forall(feats, lambda f: f.isNotNull()))
@@ -178,17 +204,7 @@ def expand_preferences(listed: DataFrame, catalog: Catalog, medians: dict[str, f
     """Explode a request's distinct feature list (``_feats``) into weighted rows with targets."""
     user = [f for f in catalog.features if f.direction == "user"]
     third = _lit_map({f.feature: f.options[2] for f in user if f.options is not None and len(f.options) >= 3})
-    numeric_default = F.create_map(
-        *[
-            x
-            for f in user
-            if not f.is_categorical
-            for x in (
-                F.lit(f.feature),
-                F.lit(None if medians.get(f.feature) is None else medians[f.feature]).cast("double"),
-            )
-        ]
-    ) if any(not f.is_categorical for f in user) else F.create_map().cast("map<string,double>")
+    numeric_default = number_map(default_targets(catalog, medians))
     user_set = _lit_map({f.feature: "y" for f in user})
     cat_set = _lit_map({f.feature: "y" for f in user if f.is_categorical})
 
@@ -198,8 +214,7 @@ def expand_preferences(listed: DataFrame, catalog: Catalog, medians: dict[str, f
     t = first_target(F.col("feature"))
     is_user = F.try_element_at(user_set, F.col("feature")).isNotNull()
     is_cat = F.try_element_at(cat_set, F.col("feature")).isNotNull()
-    median = F.try_element_at(numeric_default, F.col("feature"))
-    default_num = F.bround(median / F.lit(10000.0), 0) * F.lit(10000.0)
+    default_num = F.try_element_at(numeric_default, F.col("feature"))
     priority = (F.col("_pos") + F.lit(1)).cast("int")
     return rows.select(
         "request_id",

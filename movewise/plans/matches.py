@@ -110,7 +110,8 @@ def valid_requests(inp: Inputs) -> DataFrame:
 
 
 def signature_requests(inp: Inputs, positive_logs: bool = True) -> DataFrame:
-    sig = matching.request_signatures(valid_requests(inp), inp.catalog, inp.medians)
+    """Valid requests with their signature; ``positive_logs`` is for the live score."""
+    sig = matching.request_signatures(valid_requests(inp), inp.catalog, inp.medians, labels=not positive_logs)
     return sig.withColumn("_need", matching.signature_requirement(inp.catalog, positive_logs))
 
 

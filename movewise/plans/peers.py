@@ -226,7 +226,7 @@ def recommend_batch(inp: Inputs, banded: bool = False, sizes: matching.BlockSize
         )
 
         def kernel(s, a):
-            return matching.banded_kernel(s, a, cat, edges, restrict="cluster")
+            return matching.banded_kernel(s, a, cat, edges, fill=True)
 
     else:
         stats = matching.collect_requirement_stats(
@@ -234,7 +234,7 @@ def recommend_batch(inp: Inputs, banded: bool = False, sizes: matching.BlockSize
         )
 
         def kernel(s, a):
-            return matching.continuous_kernel(s, a, cat, stats, restrict="cluster")
+            return matching.continuous_kernel(s, a, cat, stats, fill=True)
 
     params = matching.signature_rows(sigs, ["cluster"])
     cands = matching.blocked_top_candidates(

@@ -153,7 +153,8 @@ prefs_t AS (
            / ((0.5e0 * p.n + p.n * (p.n + 1) + pow(2, p.n) - 1) / 2) AS weight,
          CASE WHEN p.direction = 'user' AND p.type <> 'categorical'
               THEN coalesce(list_filter(p.targets, lambda t: t.feature = p.feature)[1].value_num,
-                            round_even(m.median / 10000, 0) * 10000) END AS target_num,
+                            greatest(round_even(m.median / 10000, 0) * 10000,
+                                     CASE WHEN p.scale = 'log' THEN 10000e0 ELSE '-inf'::DOUBLE END)) END AS target_num,
          CASE WHEN p.direction = 'user'
               THEN coalesce(list_filter(p.targets, lambda t: t.feature = p.feature)[1].value_label, p.opts[3]) END AS target_label
   FROM prefs p LEFT JOIN medians m USING (feature)
