@@ -24,7 +24,7 @@ from movewise.llm.spans import LOWER
 
 BATCHES = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 #: Text of a block, in bytes.
-BLOCK = 8 << 20
+BLOCK = 4 << 20
 #: Numbers on a tile's side, and pairs from which a tile is counted by direct address.
 SIDE, DENSE = 1024, 1 << 16
 #: Bytes between words, and those that end a piece of text, which phrases don't cross.
@@ -69,10 +69,10 @@ def _word_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each slice of texts and language the distinct words, their counts, and the texts as numbers of words."""
     block = TaskContext.get().partitionId() << 32
     for batch in batches:
-        by_lang = batch.take(pc.sort_indices(batch["lang"]))
-        for lo, texts in text_slices(by_lang["text"], BLOCK):
-            words, first, apart = phrase_words(texts)
-            langs = pc.run_end_encode(by_lang["lang"].slice(lo, len(texts)))
+        for lo, texts in text_slices(batch["text"], BLOCK):
+            order = pc.sort_indices(batch["lang"].slice(lo, len(texts)))
+            words, first, apart = phrase_words(texts.take(order))
+            langs = pc.run_end_encode(batch["lang"].slice(lo, len(texts)).take(order))
             edges = [0, *langs.run_ends.to_pylist()]
             for lang, i, j in zip(langs.values.to_pylist(), edges, edges[1:]):
                 own = slice(first[i], first[j])
@@ -92,23 +92,27 @@ def by_frequency(items: DataFrame, *key: str) -> DataFrame:
 
 
 def number_blocks(blocks: DataFrame, asked: DataFrame, known: DataFrame, key: list[str]) -> DataFrame:
-    """The blocks' sequences with the ids that ``known`` has for what they asked (block, k, key)."""
-    found = asked.join(known.select(*key, "id"), key).groupBy("block").agg(F.collect_list(F.struct("k", "id")).alias("found"))
-    return blocks.select("block", "size", "codes").join(found, "block").select("size", "codes", "found")
-
-
-def _sequence(row: dict[str, pa.Scalar]) -> tuple[np.ndarray, np.ndarray]:
-    """A block's sequence, numbered by rising id without gaps, and those ids."""
-    k, ids = (row["found"].values.field(i).to_numpy() for i in (0, 1))
-    codes, order = _unpack(row["codes"], row["size"].as_py()), np.argsort(ids)
-    number = np.full(max(k.max(), codes.max()) + 2, NONE)
+    """(size, codes, ids): the blocks' sequences in the ids that ``known`` has for what they asked (block, k, key)."""
+    answers = asked.join(known.select(*key, "id"), key).select(F.col("block").alias("asker"), "k", "id")
+    own = blocks.select("block", "size", "codes")
+    return own.groupBy("block").cogroup(answers.groupBy("asker")).applyInArrow(_renumber, "size long, codes binary, ids array<long>")
+
+
+def _renumber(block: pa.Table, answers: pa.Table) -> pa.Table:
+    """A block's sequence numbered by rising id without gaps, and those ids; unknown items leave empty places."""
+    k, ids = answers["k"].to_numpy(), answers["id"].to_numpy()
+    size, order = block["size"][0].as_py(), np.argsort(ids)
+    codes = _unpack(block["codes"][0], size)
+    number = np.full(max(k.max(initial=0), codes.max(initial=0)) + 2, NONE)
     number[k[order]] = np.arange(len(k))
-    return number[codes], ids[order]
+    return pa.Table.from_batches([_row(size=size, codes=_pack(number[codes]), ids=_list(ids[order]))])
 
 
-def _rows(batch: pa.RecordBatch) -> Iterator[dict[str, pa.Scalar]]:
-    for i in range(len(batch)):
-        yield {name: batch[name][i] for name in batch.schema.names}
+def _sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Each numbered block's sequence, and the ids of its numbers."""
+    for batch in batches:
+        for size, codes, ids in zip(batch["size"], batch["codes"], batch["ids"]):
+            yield _unpack(codes, size.as_py()).astype(np.int64), ids.values.to_numpy()
 
 
 def count_tiles(first: np.ndarray, second: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -139,12 +143,10 @@ def _neighbours(sequence: np.ndarray) -> np.ndarray:
 
 
 def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for row in _rows(batch):
-            sequence, ids = _sequence(row)
-            at = _neighbours(sequence)
-            first, second, n = count_tiles(sequence[at], sequence[at + 1], len(ids))
-            yield pa.RecordBatch.from_arrays([ids[first], ids[second], n], ["first", "second", "n"])
+    for sequence, ids in _sequences(batches):
+        at = _neighbours(sequence)
+        first, second, n = count_tiles(sequence[at], sequence[at + 1], len(ids))
+        yield pa.RecordBatch.from_arrays([ids[first], ids[second], n], ["first", "second", "n"])
 
 
 def _place(first, second):
@@ -165,18 +167,14 @@ def pair_filter(pairs: DataFrame) -> np.ndarray:
 def _pair_blocks(bits: np.ndarray) -> BATCHES:
     """Each block as a sequence of pairs of neighbours, with the distinct pairs that may be frequent."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block = TaskContext.get().partitionId() << 32
-        for batch in batches:
-            for row in _rows(batch):
-                sequence, ids = _sequence(row)
-                at = _neighbours(sequence)
-                place = _place(ids[sequence[at]], ids[sequence[at + 1]])
-                at = at[bits[place >> 3] >> (place & 7) & 1 == 1]
-                key, code = np.unique(sequence[at] * len(ids) + sequence[at + 1], return_inverse=True)
-                pairs = np.full(len(sequence), NONE)
-                pairs[at] = code
-                yield _row(block=block, size=len(pairs), codes=_pack(pairs), firsts=_list(ids[key // len(ids)]), seconds=_list(ids[key % len(ids)]))
-                block += 1
+        for block, (sequence, ids) in enumerate(_sequences(batches), TaskContext.get().partitionId() << 32):
+            at = _neighbours(sequence)
+            place = _place(ids[sequence[at]], ids[sequence[at + 1]])
+            at = at[bits[place >> 3] >> (place & 7) & 1 == 1]
+            key, code = np.unique(sequence[at] * len(ids) + sequence[at + 1], return_inverse=True)
+            pairs = np.full(len(sequence), NONE)
+            pairs[at] = code
+            yield _row(block=block, size=len(pairs), codes=_pack(pairs), firsts=_list(ids[key // len(ids)]), seconds=_list(ids[key % len(ids)]))
 
     return run
 

@@ -248,25 +248,19 @@ def _sums(values: np.ndarray, first: np.ndarray) -> np.ndarray:
     return np.diff(np.concatenate([[0], np.cumsum(values)])[first])
 
 
-def _finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The documents of each block, from its packed alignment and the corpus-wide counts of its links."""
-    for batch in batches:
-        for packed, answers in zip(batch["packed"], batch["answers"]):
-            row = pa.ipc.open_stream(packed.as_buffer()).read_next_batch()
-            part = {name: row[name].flatten() for name in row.schema.names}
-            link, of_stretch, codes, stretch = (part[k].to_numpy() for k in ("links", "of_stretch", "codes", "stretches"))
-            total, best = np.zeros(0, np.int64), np.zeros(0, np.int64)
-            if answers.is_valid:
-                pair, total, best = (answers.values.field(k).to_numpy(zero_copy_only=False) for k in ("pair", "total", "best"))
-                order = np.argsort(pair)
-                total, best = total[order], best[order].astype(np.int64)
-            first = np.concatenate([[0], np.cumsum(of_stretch)])
-            each = np.column_stack([part["sizes"].to_numpy().reshape(-1, 4), _sums(best[link], first), _sums(total[link], first)])
-            docs = np.concatenate([[0], np.cumsum(stretch)])
-            sums = [_sums(column[codes], docs) for column in each.T]
-            groups = spans_of(part["groups"].take(pa.array(codes)), docs)
-            yield pa.record_batch([part["doc_id"], *sums, pc.ascii_rtrim(groups, ";").cast(pa.string())],
-                                  ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups"])
+def _finish(block: pa.Table, answers: pa.Table) -> pa.Table:
+    """The documents of a block, from its packed alignment and the corpus-wide counts of its links."""
+    row = pa.ipc.open_stream(block["packed"][0].as_buffer()).read_next_batch()
+    part = {name: row[name].flatten() for name in row.schema.names}
+    link, of_stretch, codes, stretch = (part[k].to_numpy() for k in ("links", "of_stretch", "codes", "stretches"))
+    order = np.argsort(answers["pair"].to_numpy())
+    total, best = (answers[k].to_numpy()[order].astype(np.int64) for k in ("total", "best"))
+    first = np.concatenate([[0], np.cumsum(of_stretch)])
+    each = np.column_stack([part["sizes"].to_numpy().reshape(-1, 4), _sums(best[link], first), _sums(total[link], first)])
+    docs = np.concatenate([[0], np.cumsum(stretch)])
+    groups = spans_of(part["groups"].take(pa.array(codes)), docs)
+    return pa.table([part["doc_id"], *(_sums(column[codes], docs) for column in each.T), pc.ascii_rtrim(groups, ";").cast(pa.string())],
+                    ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups"])
 
 
 def align_tokens(docs: DataFrame, pair: Pair) -> DataFrame:
@@ -287,8 +281,9 @@ def align_tokens(docs: DataFrame, pair: Pair) -> DataFrame:
     totals = through_table(seen.groupBy("pair").agg(F.sum("n").alias("total")).withColumn("second", F.col("pair").bitwiseAND(0xFFFFFFFF)))
     highest = totals.groupBy("second").agg(F.max("total").alias("highest"))
     known = totals.join(highest, "second").select("pair", "total", (F.col("total") == F.col("highest")).alias("best"))
-    answers = seen.join(known, "pair").groupBy("block").agg(F.collect_list(F.struct("pair", "total", "best")).alias("answers"))
-    return blocks.select("block", "packed").join(answers, "block", "left").select("packed", "answers").mapInArrow(_finish, RESULT_SCHEMA)
+    answers = seen.join(known, "pair").select(F.col("block").alias("asker"), "pair", "total", "best")
+    packed = blocks.select("block", "packed")
+    return packed.groupBy("block").cogroup(answers.groupBy("asker")).applyInArrow(_finish, RESULT_SCHEMA)
 
 
 def document_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
