@@ -31,6 +31,8 @@ from movewise.llm.distinct_tokens import Lists, runs, text_slices, tokenizer_of
 BLANK = 0x20
 #: Distinct stretches that are aligned together, and those that are encoded as one text.
 PORTION, TOGETHER = 20_000, 100
+#: Documents that are handed back to Spark at once.
+FEW_DOCS = 500
 #: First bytes after a blank that surely don't begin white space, so that a word begins there.
 SOLID = np.isin(np.arange(256), [*range(0x21, 0x7F), *range(0x80, 0xC2), *range(0xC3, 0xE1), *range(0xE4, 0x100)])
 BLOCK_SCHEMA = "block long, pairs array<long>, counts array<long>, packed binary"
@@ -248,22 +250,36 @@ def _sums(values: np.ndarray, first: np.ndarray) -> np.ndarray:
     return np.diff(np.concatenate([[0], np.cumsum(values)])[first])
 
 
-def _finish(block: pa.Table, answers: pa.Table) -> pa.Table:
-    """The documents of a block, from its packed alignment and the corpus-wide counts of its links."""
-    row = pa.ipc.open_stream(block["packed"][0].as_buffer()).read_next_batch()
+def finish_block(packed: pa.BinaryScalar, total: np.ndarray, best: np.ndarray) -> pa.Table:
+    """The documents of a block, from its packed alignment and the corpus-wide counts of its links in order."""
+    row = pa.ipc.open_stream(packed.as_buffer()).read_next_batch()
     part = {name: row[name].flatten() for name in row.schema.names}
     link, of_stretch, codes, stretch = (part[k].to_numpy() for k in ("links", "of_stretch", "codes", "stretches"))
-    order = np.argsort(answers["pair"].to_numpy())
-    total, best = (answers[k].to_numpy()[order].astype(np.int64) for k in ("total", "best"))
     first = np.concatenate([[0], np.cumsum(of_stretch)])
-    each = np.column_stack([part["sizes"].to_numpy().reshape(-1, 4), _sums(best[link], first), _sums(total[link], first)])
+    each = np.column_stack([part["sizes"].to_numpy().reshape(-1, 4), _sums(best.astype(np.int64)[link], first), _sums(total[link], first)])
     docs = np.concatenate([[0], np.cumsum(stretch)])
     groups = spans_of(part["groups"].take(pa.array(codes)), docs)
     return pa.table([part["doc_id"], *(_sums(column[codes], docs) for column in each.T), pc.ascii_rtrim(groups, ";").cast(pa.string())],
                     ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups"])
 
 
-def align_tokens(docs: DataFrame, pair: Pair) -> DataFrame:
+def _with_answers(block: pa.Table, answers: pa.Table) -> pa.Table:
+    order = np.argsort(answers["pair"].to_numpy())
+    return finish_block(block["packed"][0], *(answers[k].to_numpy()[order] for k in ("total", "best")))
+
+
+def _with_counts(pairs: np.ndarray, total: np.ndarray, best: np.ndarray):
+    """As ``_with_answers``, for counts of all pairs, sorted by pair."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for own, packed in zip(batch["pairs"], batch["packed"]):
+                place = np.searchsorted(pairs, own.values.to_numpy())
+                yield from finish_block(packed, total[place], best[place]).to_batches(FEW_DOCS)
+
+    return run
+
+
+def align_tokens(docs: DataFrame, pair: Pair, most_sent: int = 2_000_000) -> DataFrame:
     """Every text of ``docs`` (doc_id, text) in two tokenizers' ids, aligned.
 
     ``groups`` lists the groups in order, as ``a1,a2|b1;a3|b2,b3``: ids of the first
@@ -272,6 +288,9 @@ def align_tokens(docs: DataFrame, pair: Pair) -> DataFrame:
     the text's links, and ``n_best`` counts the links that are the most frequent ones of
     their second id.
 
+    Up to ``most_sent`` different pairs, their counts go to every task (34 MB); beyond
+    that, each block of texts is sent those of its own pairs.
+
     A null or empty text has zeros and no groups, and so has a text that one of the
     tokenizers doesn't give back byte by byte.  Each row counts, also repeated ones.
     """
@@ -281,9 +300,13 @@ def align_tokens(docs: DataFrame, pair: Pair) -> DataFrame:
     totals = through_table(seen.groupBy("pair").agg(F.sum("n").alias("total")).withColumn("second", F.col("pair").bitwiseAND(0xFFFFFFFF)))
     highest = totals.groupBy("second").agg(F.max("total").alias("highest"))
     known = totals.join(highest, "second").select("pair", "total", (F.col("total") == F.col("highest")).alias("best"))
+    if totals.count() <= most_sent:
+        counts = known.toPandas().sort_values("pair")
+        finish = _with_counts(*(counts[k].to_numpy() for k in ("pair", "total", "best")))
+        return blocks.select("pairs", "packed").mapInArrow(finish, RESULT_SCHEMA)
     answers = seen.join(known, "pair").select(F.col("block").alias("asker"), "pair", "total", "best")
     packed = blocks.select("block", "packed")
-    return packed.groupBy("block").cogroup(answers.groupBy("asker")).applyInArrow(_finish, RESULT_SCHEMA)
+    return packed.groupBy("block").cogroup(answers.groupBy("asker")).applyInArrow(_with_answers, RESULT_SCHEMA)
 
 
 def document_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -88,12 +88,13 @@ def plain_alignment(rows, pair_files):
                   for i, (a, b, x, g) in texts.items())
 
 
-def test_aligned_tokens_match_byte_by_byte(spark, docs):
+@pytest.mark.parametrize("most_sent", [0, 10**6])
+def test_aligned_tokens_match_byte_by_byte(spark, docs, most_sent):
     files = tokenizer_path("byte_bpe_50k.json"), tokenizer_path("piece_bpe_32k.model")
     texts = [r.text for r in docs.select("text").collect() if len(r.text or "") < 3000]
     rows = list(enumerate([*ODD, *texts, "  x  yé ü  ", "\xa0 \xa0x \xa0 y", "a \n b", "antidisestablishmentarianism's 1234567 !?!? ...", "a  b  c"]))
     made = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
-    found = sorted(map(tuple, align_tokens(made, Pair.load(*files)).collect()))
+    found = sorted(map(tuple, align_tokens(made, Pair.load(*files), most_sent).collect()))
     assert found == plain_alignment(rows, files)
 
 
