@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from movewise.operators import repair
+from movewise.operators.resolve import default_targets
 from movewise.plans import overview
 from movewise.plans.common import Inputs
 from movewise.plans.economy import economic_table
 from movewise.plans.matches import valid_requests
+from movewise.plans.peers import recommend_batch
 from movewise.sources.schemas import INDICATORS
 
 
@@ -69,3 +71,28 @@ def test_details_have_a_line_for_each_feature(spark, tiny_dir):
     per_area = lines.groupBy("request_id", "fips").agg(F.count("*").alias("n"))
     assert [r.n for r in per_area.select("n").distinct().collect()] == [len(Inputs(spark, tiny_dir).catalog.features)]
     assert lines.where("(value is null) != (text is null) or name is null").count() == 0
+
+
+def test_move_flows_by_hand(spark):
+    """Two made-up requests: one stays in its county and leaves it, one only leaves."""
+    found = spark.createDataFrame(
+        [(1, 1, "01001000200"), (1, 2, "01003000100"), (1, 3, "01003000200"), (2, 1, "01003000100")], "request_id long, rank int, fips string")
+    requests = spark.createDataFrame([(1, "01001000100"), (2, "01001000300"), (3, "01003000100")], "request_id long, origin_fips string")
+    assert sorted(map(tuple, overview.county_move_flows(found, requests).collect())) == [
+        ("01001", "01001", 1, 1, 1, 1.0), ("01001", "01003", 2, 3, 1, 2.0)]
+
+
+def test_move_flows_count_every_recommendation(spark, tiny_dir):
+    flows = overview.county_move_flows_job(spark, tiny_dir)
+    sums = flows.agg(F.sum("n_recommendations"), F.sum("n_first")).first()
+    written = recommend_batch(Inputs(spark, tiny_dir))
+    assert tuple(sums) == tuple(written.agg(F.count("*"), F.count_distinct("request_id")).first())
+    assert flows.where("n_first > n_requests or n_requests > n_recommendations").count() == 0
+
+
+def test_every_default_target_gives_a_finite_score(spark, tiny_dir):
+    """A population target of 0 would be infinitely far from every area on a log scale."""
+    inp = Inputs(spark, tiny_dir)
+    defaults = default_targets(inp.catalog, {"population": 4200.0, "home_value": 214999.0})
+    assert (defaults["population"], defaults["home_value"]) == (10000.0, 210000.0)
+    assert recommend_batch(inp).where("score < -1e9").count() == 0
