@@ -31,6 +31,8 @@ from movewise.llm.distinct_tokens import Lists, runs, text_slices, tokenizer_of
 BLANK = 0x20
 #: Distinct stretches that are aligned together, and those that are encoded as one text.
 PORTION, TOGETHER = 20_000, 100
+#: Text of a block, in bytes.
+BLOCK = 4 << 20
 #: Documents that are handed back to Spark at once.
 FEW_DOCS = 500
 #: First bytes after a blank that surely don't begin white space, so that a word begins there.
@@ -217,7 +219,7 @@ def _align_blocks(pair: Pair):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         block = TaskContext.get().partitionId() << 32
         for batch in batches:
-            for lo, texts in text_slices(batch["text"]):
+            for lo, texts in text_slices(batch["text"], BLOCK):
                 parts, first = stretches(texts)
                 coded = parts.dictionary_encode()
                 known, place = align_distinct(pair, coded.dictionary)
