@@ -1,17 +1,21 @@
 """Per-feature profiles: summary statistics, display ranges, histogram axes and map layers.
 
-Every statistic is one wide aggregate over the area table (a single pass with
-map-side partial aggregation), unpivoted into one row per feature.  The
+Counts and extremes are one wide aggregate over the area table (a single pass with
+map-side partial aggregation), unpivoted into one row per feature; only the profiles
+that need quantiles compute them.  The
 resulting summary is bounded by the catalog (one row per feature), so joining
 it to entity-sized tables is a broadcast.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from movewise.functions.columns import tick_text
+from movewise.operators.quantiles import exact_quantiles
 from movewise.sources.catalog import Catalog, Feature
 
 QUANTILES = {"median": 0.5, "p10": 0.1, "p90": 0.9, "p99": 0.99}
@@ -32,38 +36,30 @@ def _stack(row: DataFrame, feats: list[Feature], fields: list[str]) -> DataFrame
     return row.select(F.explode(F.array(*structs)).alias("s")).select("s.*")
 
 
+def feature_extents(areas: DataFrame, catalog: Catalog, **more: Callable[[Column], Column]) -> DataFrame:
+    """(position, feature, n, min, max) over non-NULL values, and the aggregates given by name."""
+    fields = {"n": F.count, "min": F.min, "max": F.max} | more
+    feats = list(catalog.features)
+    row = areas.agg(*[made(F.col(f.feature)).alias(f"{f.feature}__{name}") for f in feats for name, made in fields.items()])
+    return _stack(row, feats, list(fields))
+
+
 def feature_summary(areas: DataFrame, catalog: Catalog, accuracy: int | None = None) -> DataFrame:
     """(position, feature, n, min, max, median, p10, p90, p99) over non-NULL values.
 
     Quantiles are exact (linear interpolation between order statistics) unless
-    ``accuracy`` is given, in which case ``percentile_approx`` keeps memory
-    bounded for very large inputs.
+    ``accuracy`` is given, in which case ``percentile_approx`` finds them in the
+    same pass as the extremes.
     """
-    feats = list(catalog.features)
     probs = list(QUANTILES.values())
-    aggs = []
-    for f in feats:
-        c = F.col(f.feature)
-        q = (
-            F.percentile(c, F.array(*[F.lit(p) for p in probs]))
-            if accuracy is None
-            else F.percentile_approx(c, F.array(*[F.lit(p) for p in probs]), accuracy)
-        )
-        aggs += [
-            F.count(c).alias(f"{f.feature}__n"),
-            F.min(c).alias(f"{f.feature}__min"),
-            F.max(c).alias(f"{f.feature}__max"),
-            q.alias(f"{f.feature}__q"),
-        ]
-    stacked = _stack(areas.agg(*aggs), feats, ["n", "min", "max", "q"])
-    return stacked.select(
-        "position",
-        "feature",
-        "n",
-        "min",
-        "max",
-        *[F.get(F.col("q"), i).cast("double").alias(name) for i, name in enumerate(QUANTILES)],
-    )
+    if accuracy is None:
+        found = exact_quantiles(areas, {f.feature: F.col(f.feature) for f in catalog.features}, probs)
+        listed = F.create_map(*[x for name, q in found.items() for x in (F.lit(name), F.lit(q or []).cast("array<double>"))])
+        summary = feature_extents(areas, catalog).withColumn("q", listed[F.col("feature")])
+    else:
+        summary = feature_extents(areas, catalog, q=lambda c: F.percentile_approx(c, probs, accuracy))
+    quantiles = [F.get("q", F.lit(i)).cast("double").alias(name) for i, name in enumerate(QUANTILES)]
+    return summary.select("position", "feature", "n", "min", "max", *quantiles)
 
 
 def with_ranges(summary: DataFrame) -> DataFrame:
@@ -228,12 +224,13 @@ def score_map_layer(
     shown clamps the score into its robust range; role is 'origin' for the
     origin (drawn last, so it wins), 'top' for the top matches, else 'other'.
     """
+    p10, p90 = exact_quantiles(scores, {"score": F.col("score")}, [0.1, 0.9])["score"] or (None, None)
     stats = scores.agg(
         F.count("score").alias("n"),
         F.min("score").alias("min"),
         F.max("score").alias("max"),
-        F.percentile("score", 0.1).alias("p10"),
-        F.percentile("score", 0.9).alias("p90"),
+        F.lit(p10).cast("double").alias("p10"),
+        F.lit(p90).cast("double").alias("p90"),
     )
     rng = with_ranges(stats).select("lo", "hi")
     tracts = shapes.where(F.col("layer") == "tract").select(F.col("shape_id").alias("fips"), "geometry")

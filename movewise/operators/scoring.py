@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from movewise.functions.columns import rank_weights_py, split_list
+from movewise.operators.quantiles import exact_quantiles
 from movewise.sources.catalog import Catalog, Feature
 
 
@@ -108,6 +109,11 @@ def continuous_scores(areas: DataFrame, catalog: Catalog, prefs: list[Preference
     return complete.select(F.col(key), total.alias("score"))
 
 
+def band_shares(feature: Feature) -> list[float]:
+    """The shares of values below each edge of a feature's equal-frequency bands."""
+    return [i / feature.bands for i in range(1, feature.bands)]
+
+
 def band_of(v: Column, edges: Column) -> Column:
     """1 + number of edges strictly below v (a value on an edge stays in the lower band)."""
     return (F.lit(1) + F.size(F.filter(edges, lambda e: e < v))).cast("int")
@@ -131,14 +137,7 @@ def banded_scores(areas: DataFrame, catalog: Catalog, prefs: list[Preference], k
     complete = areas.where(cond)
     v = {f.feature: F.col(f.feature) * F.lit(f.sign) for f in feats}
     quantile_feats = [f for f in feats if f.ticks is None]
-    edges: dict[str, list[float]] = {}
-    if quantile_feats:
-        aggs = []
-        for f in quantile_feats:
-            probs = [i / f.bands for i in range(1, f.bands)]
-            aggs.append(F.percentile(v[f.feature], F.array(*[F.lit(q) for q in probs])).alias(f.feature))
-        row = complete.agg(*aggs).first()
-        edges = {f.feature: list(row[f.feature] or []) for f in quantile_feats}
+    edges = exact_quantiles(complete, {f.feature: v[f.feature] for f in quantile_feats}, {f.feature: band_shares(f) for f in quantile_feats})
     top = float(catalog.max_bands)
     total = None
     for p, f, w in zip(prefs, feats, weights):
@@ -214,23 +213,16 @@ def quantile_bands(areas: DataFrame, catalog: Catalog, key: str = "fips") -> Dat
     values, so equal values always share a band.
     """
     feats = [f for f in catalog.features if f.ticks is None and f.bands]
-    sign = F.create_map(*[x for f in feats for x in (F.lit(f.feature), F.lit(f.sign))])
-    longv = long_values(areas, feats, key).withColumn("v", F.col("value") * sign[F.col("feature")])
-    edges = _per_feature_percentiles(longv, feats)
-    return longv.join(F.broadcast(edges), "feature").select(key, "feature", band_of(F.col("v"), F.col("edges")).alias("band"))
-
-
-def _per_feature_percentiles(longv: DataFrame, feats: list[Feature]) -> DataFrame:
-    """Exact band edges per feature in one aggregate pass (one column per feature)."""
-    aggs = []
-    for f in feats:
-        probs = [i / f.bands for i in range(1, f.bands)]
-        v = F.when(F.col("feature") == f.feature, F.col("v"))
-        aggs.append(F.percentile(v, F.array(*[F.lit(q) for q in probs])).alias(f.feature))
-    row = longv.agg(*aggs)
-    return row.select(
-        F.explode(F.array(*[F.struct(F.lit(f.feature).alias("feature"), F.col(f.feature).alias("edges")) for f in feats])).alias("e")
-    ).select("e.feature", "e.edges")
+    v = {f.feature: F.col(f.feature) * F.lit(f.sign) for f in feats}
+    edges = exact_quantiles(areas, v, {f.feature: band_shares(f) for f in feats})
+    bands = [
+        F.struct(F.lit(name).alias("feature"), F.when(v[name].isNotNull(), band_of(v[name], F.lit(found).cast("array<double>"))).alias("band"))
+        for name, found in edges.items()
+        if found is not None
+    ]
+    if not bands:
+        return areas.select(key, F.lit("").alias("feature"), F.lit(0).alias("band")).limit(0)
+    return areas.select(key, F.explode(F.array(*bands)).alias("b")).select(key, "b.*").where("band is not null")
 
 
 def directional_scores(areas: DataFrame, catalog: Catalog, key: str = "fips") -> DataFrame:

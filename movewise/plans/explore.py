@@ -43,20 +43,20 @@ def robust_ranges_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def feature_axes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     inp = Inputs(spark, tables_dir)
-    return profiling.with_axes(profiling.feature_summary(inp.areas, inp.catalog)).select(
+    return profiling.with_axes(profiling.feature_extents(inp.areas, inp.catalog)).select(
         "feature", "axis_mode", "axis_start", "axis_end"
     )
 
 
 def feature_histograms_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     inp = Inputs(spark, tables_dir)
-    axes = profiling.with_axes(profiling.feature_summary(inp.areas, inp.catalog))
+    axes = profiling.with_axes(profiling.feature_extents(inp.areas, inp.catalog))
     return profiling.feature_histograms(inp.areas, inp.catalog, axes)
 
 
 def axis_markers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     inp = Inputs(spark, tables_dir)
-    axes = profiling.with_axes(profiling.feature_summary(inp.areas, inp.catalog))
+    axes = profiling.with_axes(profiling.feature_extents(inp.areas, inp.catalog))
     origins = profiling.origin_values(inp.areas, inp.catalog, inp.default_origin)
     return profiling.axis_markers(inp.catalog, axes, origins, inp.catalog_df)
 

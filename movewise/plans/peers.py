@@ -221,9 +221,7 @@ def recommend_batch(inp: Inputs, banded: bool = False, sizes: matching.BlockSize
     block = members.join(inp.areas.select("fips", "name", *cols), "fips")
     n_block = members.groupBy("cluster").count().agg(F.max("count")).first()[0] or 0
     if banded:
-        edges = matching.collect_set_edges(
-            matching.banded_set_edges(sigs.select("_need").distinct(), inp.areas, cat), cat
-        )
+        edges = matching.banded_set_edges(sigs.select("_need"), inp.areas, cat)
 
         def kernel(s, a):
             return matching.banded_kernel(s, a, cat, edges, fill=True)
@@ -260,7 +258,7 @@ def banded_top_matches_batch(inp: Inputs, sizes: matching.BlockSizes = matching.
     n_sigs = sigs.count()
     cat = inp.catalog
     cols = cat.columns()
-    edges = matching.collect_set_edges(matching.banded_set_edges(sigs.select("_need").distinct(), inp.areas, cat), cat)
+    edges = matching.banded_set_edges(sigs.select("_need"), inp.areas, cat)
     block = inp.areas.select("fips", "name", *cols)
 
     def kernel(s, a):

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from movewise.operators import economy, grouping
-from movewise.operators.quantiles import exact_quantiles
+from movewise.operators.quantiles import exact_quantiles, subset_quantiles
 from movewise.plans import economy as economy_jobs
 from movewise.plans import explore
 from movewise.plans.common import Inputs
@@ -94,3 +94,27 @@ def test_centred_silhouette_by_hand(spark):
     assert got["silhouette"] == pytest.approx(((100 - 4) / 100 + (64 - 4) / 64) / 3)
     alone = grouping.centred_silhouette(df, "fips", F.lit("x"), ["v"]).first()
     assert alone["silhouette"] is None
+
+
+def test_quantiles_of_overlapping_sets(spark):
+    """Every set of rows has the quantiles that NumPy gives for it alone."""
+    rng = np.random.default_rng(3)
+    rows = [(int(m), None if v % 7 == 0 else float(v), float(v % 5)) for m, v in zip(rng.integers(0, 8, 3000), rng.integers(-400, 400, 3000))]
+    df = spark.createDataFrame(rows, "mask int, a double, b double").repartition(5)
+    probs = {"a": [0.1, 0.5, 0.93], "b": [0.25, 0.75]}
+    needs = {0: ["a", "b"], 1: ["a"], 3: ["b"], 6: ["a", "b"], 7: ["a"], 8: ["a"]}
+    got = subset_quantiles(df, {"a": F.col("a"), "b": F.col("b")}, probs, F.col("mask"), needs)
+    for need, names in needs.items():
+        for name in names:
+            own = [r["ab".index(name) + 1] for r in rows if r[0] & need == need]
+            own = [v for v in own if v is not None]
+            if own:
+                assert np.allclose(got[need][name], np.quantile(own, probs[name]))
+            else:
+                assert got[need][name] is None
+
+
+def test_explore_plans_hold_no_column_in_one_buffer(spark, tiny_dir):
+    for job in (explore.feature_stats_job, explore.feature_axes_job, explore.feature_histograms_job):
+        plan = job(spark, tiny_dir)._jdf.queryExecution().optimizedPlan().toString()
+        assert "percentile" not in plan
