@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from movewise.operators import catalog_checks, resolve
 from movewise.plans.common import Inputs, write_result
-from movewise.sources import tables
+from movewise.sources import delivered, tables
+from movewise.sources.schemas import INDICATORS
 
 
 def scan_area_features_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -89,3 +90,24 @@ def postal_choices_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def intake_by_code_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     inp = Inputs(spark, tables_dir)
     return resolve.intake_by_code(inp.requests, inp.catalog, inp.postal)
+
+
+def import_source_files(spark: SparkSession, features: str, names: str) -> DataFrame:
+    """Load the indicator file (with header) and the name file (without) as delivered.
+
+    Returns (file, record_no, fips, status) for every record: 'bad' when it is damaged,
+    'replaced' when a later name record has the same fips, else 'loaded'.  Writes the
+    loaded records as tables of areas and of names, and the bad ones with their text.
+    """
+    areas = write_result(spark, delivered.parse_records(
+        delivered.read_records(spark, features, header=True), delivered.header_of(spark, features), INDICATORS), "imported_features")
+    lines = delivered.parse_records(delivered.read_records(spark, names, header=False), ["fips", "name"], [])
+    later = F.max(F.when(~F.col("damaged"), F.col("record_no"))).over(Window.partitionBy("fips")) > F.col("record_no")
+    lines = write_result(spark, lines.withColumn("replaced", ~F.col("damaged") & later), "imported_names")
+    write_result(spark, areas.where("not damaged").select("fips", "name", *INDICATORS), "loaded_areas")
+    write_result(spark, lines.where("not damaged and not replaced").select("fips", "name"), "loaded_names")
+    records = areas.select(F.lit("features").alias("file"), "record_no", "fips", "record", "damaged", F.lit(False).alias("replaced")).union(
+        lines.select(F.lit("names"), "record_no", "fips", "record", "damaged", "replaced"))
+    write_result(spark, records.where("damaged").select("file", "record_no", "record"), "bad_records")
+    status = F.when(F.col("damaged"), "bad").when(F.col("replaced"), "replaced").otherwise("loaded")
+    return records.select("file", "record_no", "fips", status.alias("status"))
