@@ -1,24 +1,26 @@
 """Language-model scores from a probabilistic suffix tree, beside a word-frequency base.
 
 A text is read as its words in lower case, a blank after each, and one end symbol.  The
-tree's states are contexts of up to DEPTH symbols.  A context stays when it is frequent
-enough and its next-symbol counts diverge from those of its suffix; each distribution is
-smoothed towards that suffix.  The longest state that ends a context scores the symbol
-after it.
-
-The tree is bounded: a context needs SHARE of all symbols, so each depth has at most
-1 / SHARE of them, whatever the corpus.  Word counts have no such bound; blocks of
-documents send and receive them by hash buckets.
+tree's states are contexts of up to DEPTH symbols.  Every context that occurs LEAST times
+is tested: it becomes a state when its next-symbol counts diverge from the longest state
+that ends it, whatever lies between the two.  Its distribution is smoothed towards that
+state's.  The longest state that ends a context scores the symbol after it.
+
+The tree grows with the corpus, so no task holds it whole.  Only the counts of CROWN
+symbols and the next one, at most 2^24, go to every task.  Deeper contexts are dealt to
+buckets by their last CROWN + 1 symbols.  Blocks of documents send each bucket their
+distinct runs of symbols; it grows its branches and answers with the runs' scores.  Words
+are counted the same way.
 """
 
 from __future__ import annotations
 
 import zlib
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,24 +28,15 @@ from movewise.llm.blocks import bucket_count, pack_blocks, through_table, to_buc
 from movewise.llm.spans import LOWER, Texts, Words, binary_pieces, binary_values, texts_of, word_hashes, words_of
 
 DEPTH = 6
-SHARE = 2e-5
-#: Log-likelihood gain, in nats, that a context must bring over its suffix.
+#: Depth of the contexts that every task knows.
+CROWN = 2
+#: Occurrences from which on a context is tested.
+LEAST = 32
+#: Log-likelihood gain, in nats, that a context must bring over the state before it.
 GAIN = 8.0
-#: Weight of the suffix's distribution, in symbols.
+#: Weight of that state's distribution, in symbols.
 PRIOR = 4.0
 SYMBOLS = 256
-#: Distinct symbol runs that a counting task holds before it adds them up.
-HELD = 4_000_000
-
-
-@dataclass
-class Tree:
-    """For each depth: ascending context codes with the weight their suffix keeps, and runs with their probabilities."""
-
-    contexts: list[np.ndarray]
-    rest: list[np.ndarray]
-    runs: list[np.ndarray]
-    chances: list[np.ndarray]
 
 
 def held_out(ids: np.ndarray, folds: int, fold: int) -> np.ndarray:
@@ -85,112 +78,100 @@ def add_up(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return keys[order][first], np.add.reduceat(counts[order], first) if len(first) else counts[:0]
 
 
-def count_runs(folds: int, fold: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """The task's symbol runs with their counts, by last context symbol."""
+def last_symbols(runs: np.ndarray, n: int) -> np.ndarray:
+    return runs & np.uint64((1 << 8 * n) - 1)
+
+
+def counted_runs(docs: pa.Table, held: np.ndarray, symbols: int = DEPTH + 1) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct runs of ``symbols`` symbols, ascending, and how often each occurs outside held-out texts."""
+    keys, counts = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
+    for own, teaches in ((~held, 1), (held, 0)):
+        for texts in texts_of(docs["text"].filter(pa.array(own))):
+            k, n = np.unique(last_symbols(symbol_runs(texts, words_of(texts))[0], symbols), return_counts=True)
+            keys.append(k)
+            counts.append(n * teaches)
+    return add_up(np.concatenate(keys), np.concatenate(counts))
+
+
+def count_crown(folds: int, fold: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, counts = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
+        keys, counts = np.empty(0, np.uint64), np.empty(0, np.int64)
         for batch in batches:
             for row in range(len(batch)):
                 docs = unpack(batch["packed"].slice(row, 1))
-                for texts in texts_of(docs["text"].filter(pa.array(~held_out(docs["doc_id"].to_numpy(), folds, fold)))):
-                    k, n = np.unique(symbol_runs(texts, words_of(texts))[0], return_counts=True)
-                    keys.append(k)
-                    counts.append(n)
-                    if sum(map(len, keys)) > HELD:
-                        k, n = add_up(np.concatenate(keys), np.concatenate(counts))
-                        if len(k) > HELD // 2:
-                            yield from by_symbol(k, n)
-                            k, n = k[:0], n[:0]
-                        keys, counts = [k], [n]
-        yield from by_symbol(*add_up(np.concatenate(keys), np.concatenate(counts)))
+                k, n = counted_runs(docs, held_out(docs["doc_id"].to_numpy(), folds, fold), CROWN + 1)
+                keys, counts = add_up(np.concatenate([keys, k]), np.concatenate([counts, n]))
+        yield pa.RecordBatch.from_pydict({"run": keys.astype(np.int64), "n": counts})
 
     return run
 
 
-def by_symbol(keys: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
-    last = (keys >> np.uint64(8)) & np.uint64(0xFF)
-    for symbol in np.unique(last):
-        own = last == symbol
-        yield pa.RecordBatch.from_pydict({"symbol": pa.array([int(symbol)], pa.int32()), "runs": [keys[own].tobytes()], "counts": [counts[own].tobytes()]})
-
-
-def add_runs(table: pa.Table) -> pa.Table:
-    keys, counts = add_up(binary_values(table["runs"], np.uint64)[0], binary_values(table["counts"], np.int64)[0])
-    return pa.table({"symbol": pa.array([table["symbol"][0].as_py()], pa.int32()), "runs": [keys.tobytes()], "counts": [counts.tobytes()],
-                     "nexts": [np.bincount((keys & np.uint64(0xFF)).astype(np.int64), counts, SYMBOLS).tobytes()]})
-
-
-def grow_branch(root: np.ndarray, least: float) -> Callable[[pa.Table], pa.Table]:
-    """The retained contexts that end in one symbol, depth by depth below ``root``'s distribution."""
-    def run(table: pa.Table) -> pa.Table:
-        full, counts = binary_values(table["runs"], np.uint64)[0], binary_values(table["counts"], np.int64)[0]
-        above, chance_above, kept_above, rest_above = np.arange(SYMBOLS, dtype=np.uint64), root, np.zeros(1, np.uint64), np.ones(1)
-        out = []
-        for depth in range(1, DEPTH + 1):
-            runs, n = add_up(full & np.uint64((1 << 8 * (depth + 1)) - 1), counts)
-            first = np.flatnonzero(np.diff(runs >> np.uint64(8), prepend=~runs[:1]))
-            size = np.diff(np.append(first, len(runs)))
-            contexts, total = (runs >> np.uint64(8))[first], np.add.reduceat(n, first)
-            suffix = runs & np.uint64((1 << 8 * depth) - 1)
-            parent = np.searchsorted(kept_above, contexts & np.uint64((1 << 8 * (depth - 1)) - 1)).clip(max=len(kept_above) - 1)
-            grown = kept_above[parent] == contexts & np.uint64((1 << 8 * (depth - 1)) - 1)
-            at = np.searchsorted(above, suffix).clip(max=len(above) - 1)
-            below = np.where(above[at] == suffix, chance_above[at], 1e-12)
-            chance = (n + PRIOR * below) / np.repeat(total + PRIOR, size)
-            kept = grown & (total >= least) & (np.add.reduceat(n * np.log(chance / below), first) > GAIN)
-            if not kept.any():
-                break
-            rows = np.repeat(kept, size)
-            above, chance_above, kept_above, rest_above = runs[rows], chance[rows], contexts[kept], (PRIOR / (total + PRIOR))[kept]
-            out.append((depth, kept_above, rest_above, above, chance_above))
-        return pa.table({"depth": pa.array([x[0] for x in out], pa.int32())} | {
-            name: pa.array([x[k].tobytes() for x in out], pa.binary()) for k, name in enumerate(("contexts", "rest", "runs", "chances"), 1)})
+def grow(runs: np.ndarray, counts: np.ndarray, depth: int, above: int, chance: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """The probability of each run's last symbol after the longest state, for contexts of ``depth`` symbols.
+
+    ``runs`` are ascending and hold every run whose context ends like theirs.  ``chance``
+    gives the probabilities for contexts of ``above`` symbols.
+    """
+    levels = [(runs, counts, np.arange(len(runs)))]
+    for d in range(depth - 1, above, -1):
+        shorter, place = np.unique(last_symbols(levels[-1][0], d + 1), return_inverse=True)
+        levels.append((shorter, np.bincount(place, levels[-1][1], len(shorter)), place))
+    chances = chance(last_symbols(levels[-1][0], above + 1))
+    for level in range(len(levels) - 1, -1, -1):
+        keys, n, _ = levels[level]
+        if level < len(levels) - 1:
+            chances = chances[levels[level + 1][2]]
+        if len(keys):
+            first = np.flatnonzero(np.diff(keys >> np.uint64(8), prepend=~(keys[:1] >> np.uint64(8))))
+            size = np.diff(np.append(first, len(keys)))
+            total = np.add.reduceat(n, first)
+            own = (n + PRIOR * chances) / np.repeat(total + PRIOR, size)
+            state = (total >= LEAST) & (np.add.reduceat(n * np.log(own / chances), first) > GAIN)
+            chances = np.where(np.repeat(state, size), own, chances)
+    return chances
+
+
+def fit_crown(packed: DataFrame, folds: int, fold: int) -> tuple[np.ndarray, np.ndarray]:
+    """All runs of CROWN + 1 symbols, ascending, with their last symbols' probabilities."""
+    rows = packed.mapInArrow(count_crown(folds, fold), "run long, n long").groupBy("run").agg(F.sum("n").alias("n")).toArrow().sort_by("run")
+    runs, n = rows["run"].to_numpy().astype(np.uint64), rows["n"].to_numpy()
+    symbols = np.bincount(last_symbols(runs, 1).astype(np.int64), n, SYMBOLS)
+    root = (symbols + PRIOR / SYMBOLS) / (symbols.sum() + PRIOR)
+    return runs, grow(runs, n, CROWN, 0, lambda symbol: root[symbol.astype(np.int64)])
+
+
+def by_bucket(runs: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """The order that puts runs whose contexts end alike together, and each one's bucket in that order."""
+    ending = last_symbols(runs >> np.uint64(8), CROWN + 1)
+    bucket = to_buckets(ending * np.uint64(0x9E3779B97F4A7C15), buckets)
+    order = np.argsort(bucket, kind="stable")
+    return order, bucket[order]
+
+
+def send_runs(buckets: int, folds: int, fold: int) -> Callable[[pa.Table], pa.Table]:
+    def run(packed: pa.Table) -> pa.Table:
+        docs = unpack(packed["packed"])
+        runs, counts = counted_runs(docs, held_out(docs["doc_id"].to_numpy(), folds, fold))
+        order, bucket = by_bucket(runs, buckets)
+        bounds = np.concatenate([np.flatnonzero(np.diff(bucket, prepend=-1)), [len(bucket)]])
+        return pa.table([pa.array(bucket[bounds[:-1]], pa.int32()), pa.array(np.full(len(bounds) - 1, packed["block"][0].as_py()), pa.int64()),
+                         binary_pieces(runs[order], bounds), binary_pieces(counts[order].astype(np.uint32), bounds)], ["bucket", "block", "runs", "counts"])
 
     return run
 
 
-def fit_tree(packed: DataFrame, folds: int, fold: int) -> Tree:
-    """Grow the tree from the documents that aren't held out."""
-    counted = through_table(packed.mapInArrow(count_runs(folds, fold), "symbol int, runs binary, counts binary").groupBy(
-        "symbol").applyInArrow(add_runs, "symbol int, runs binary, counts binary, nexts binary"))
-    nexts = sum((np.frombuffer(row.nexts) for row in counted.select("nexts").collect()), np.zeros(SYMBOLS))
-    root = (nexts + PRIOR / SYMBOLS) / (nexts.sum() + PRIOR)
-    grown = counted.groupBy("symbol").applyInArrow(
-        grow_branch(root, SHARE * nexts.sum()), "depth int, contexts binary, rest binary, runs binary, chances binary").collect()
-    tree = Tree([np.zeros(1, np.uint64)], [np.ones(1)], [np.arange(SYMBOLS, dtype=np.uint64)], [root])
-    for depth in range(1, DEPTH + 1):
-        rows = [row for row in grown if row.depth == depth]
-        for keys, values, names in ((tree.contexts, tree.rest, ("contexts", "rest")), (tree.runs, tree.chances, ("runs", "chances"))):
-            k = np.concatenate([np.empty(0, np.uint64), *(np.frombuffer(row[names[0]], np.uint64) for row in rows)])
-            v = np.concatenate([np.empty(0), *(np.frombuffer(row[names[1]]) for row in rows)])
-            keys.append(k[np.argsort(k)])
-            values.append(v[np.argsort(k)])
-    return tree
-
-
-def find(values: np.ndarray, among: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where each value stands in an ascending array, and whether it does."""
-    if not len(among):
-        return np.zeros(len(values), np.int64), np.zeros(len(values), bool)
-    at = np.searchsorted(among, values).clip(max=len(among) - 1)
-    return at, among[at] == values
-
-
-def run_scores(tree: Tree, runs: np.ndarray) -> np.ndarray:
-    """log10 of each run's last symbol's probability after the longest state.
-
-    Where that state never saw the symbol, its suffix's probability counts, times the
-    weight that smoothing leaves to the suffix.
-    """
-    score, weight, open_ = np.zeros(len(runs)), np.zeros(len(runs)), np.ones(len(runs), bool)
-    for depth in range(DEPTH, -1, -1):
-        at, seen = find(runs & np.uint64((1 << 8 * (depth + 1)) - 1), tree.runs[depth])
-        hit = open_ & seen
-        score[hit] = weight[hit] + np.log10(tree.chances[depth][at[hit]])
-        open_ &= ~seen
-        at, state = find((runs >> np.uint64(8)) & np.uint64((1 << 8 * depth) - 1), tree.contexts[depth])
-        weight += np.where(open_ & state, np.log10(tree.rest[depth][at] if len(tree.rest[depth]) else 1.0), 0)
-    return score
+def score_runs(crown: tuple[np.ndarray, np.ndarray]) -> Callable[[pa.Table], pa.Table]:
+    """Grow a bucket's branches, and answer each block with the log10 probabilities of its runs, in their order."""
+    def run(bucket: pa.Table) -> pa.Table:
+        sent, row = binary_values(bucket["runs"], np.uint64)
+        runs, place = np.unique(sent, return_inverse=True)
+        counts = np.bincount(place, binary_values(bucket["counts"], np.uint32)[0], len(runs))
+        chances = grow(runs, counts, DEPTH, CROWN, lambda short: crown[1][np.searchsorted(crown[0], short)])
+        bounds = np.concatenate([np.flatnonzero(np.diff(row, prepend=-1)), [len(row)]])
+        return pa.table([bucket["block"], bucket["bucket"], binary_pieces(np.log10(chances).astype(np.float32)[place], bounds)],
+                        ["block", "bucket", "scores"])
+
+    return run
 
 
 def block_words(packed: pa.Table, folds: int, fold: int) -> tuple[pa.Table, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -235,19 +216,27 @@ def count_words(bucket: pa.Table) -> pa.Table:
                   "tokens": [int(totals.sum())], "distinct": [int((totals > 0).sum())]})])
 
 
-def score_block(tree: Tree, tokens: int, distinct: int, ends: int, folds: int, fold: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+def score_block(buckets: int, tokens: int, distinct: int, ends: int, folds: int, fold: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
     def run(packed: pa.Table, back: pa.Table) -> pa.Table:
         docs, held, owner, hashes, teaches = block_words(packed, folds, fold)
+        answers = back.filter(pc.is_valid(back["scores"])).sort_by("bucket")
+        back = back.filter(pc.is_valid(back["words"]))
         keys, own = add_up(hashes, teaches)
         counts = own.copy()
         counts[np.searchsorted(keys, binary_values(back["words"], np.uint64)[0])] = binary_values(back["counts"], np.int64)[0]
         seen = counts[np.searchsorted(keys, hashes)]
         least = np.log10(tokens + distinct + 1)
         score = np.zeros(len(docs))
+        slices = []
         for texts in texts_of(docs["text"]):
             runs, first = symbol_runs(texts, words_of(texts))
             unique, place = np.unique(runs, return_inverse=True)
-            score[texts.first : texts.first + len(texts)] = np.add.reduceat(run_scores(tree, unique)[place], first[:-1])
+            slices.append((texts.first, first, unique, place.astype(np.int32)))
+        known = np.unique(np.concatenate([x[2] for x in slices] or [np.empty(0, np.uint64)]))
+        chances = np.empty(len(known))
+        chances[by_bucket(known, buckets)[0]] = binary_values(answers["scores"], np.float32)[0]
+        for start, first, unique, place in slices:
+            score[start : start + len(first) - 1] = np.add.reduceat(chances[np.searchsorted(known, unique)][place], first[:-1])
         n = len(docs)
         return pa.table({
             "doc_id": docs["doc_id"],
@@ -270,16 +259,19 @@ def score_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", fol
     (the suffix tree).  A null text is empty and has its end only.  Rows without an id
     are left out; repeated rows are scored alike and count as often as they occur.
     """
-    packed = through_table(pack_blocks(docs, doc_id, text))
-    tree = fit_tree(packed, folds, fold)
+    packed, buckets = through_table(pack_blocks(docs, doc_id, text)), bucket_count(docs)
+    scores = packed.groupBy("block").applyInArrow(
+        send_runs(buckets, folds, fold), "bucket int, block long, runs binary, counts binary",
+    ).groupBy("bucket").applyInArrow(score_runs(fit_crown(packed, folds, fold)), "block long, bucket int, scores binary")
     back = through_table(packed.groupBy("block").applyInArrow(
-        send_words(bucket_count(docs), folds, fold), "bucket int, block long, words binary, counts binary",
+        send_words(buckets, folds, fold), "bucket int, block long, words binary, counts binary",
     ).groupBy("bucket").applyInArrow(count_words, "block long, words binary, counts binary, tokens long, distinct long"))
     held = F.crc32(docs[doc_id].cast("string")) % folds == fold
     ends = docs.where(docs[doc_id].isNotNull() & ~held).count()
     words = back.agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("distinct"), F.lit(0))).first()
-    score = score_block(tree, words[0] + ends, words[1] + (ends > 0), ends, folds, fold)
-    return packed.groupBy("block").cogroup(back.where("block is not null").groupBy("block")).applyInArrow(
+    score = score_block(buckets, words[0] + ends, words[1] + (ends > 0), ends, folds, fold)
+    return packed.groupBy("block").cogroup(
+        back.where("block is not null").select("block", "words", "counts").unionByName(scores, allowMissingColumns=True).groupBy("block")).applyInArrow(
         score, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import math
 import os
+import random
 import re
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
+from functools import lru_cache
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,7 +16,7 @@ from pyspark.sql import functions as F
 from movewise.llm.decontamination import find_leaks
 from movewise.llm.language_id import fit_languages, predict_languages
 from movewise.llm.piece_sampling import decode_texts, document_pieces, encode_texts, load_pieces
-from movewise.llm.suffix_tree_lm import score_texts
+from movewise.llm.suffix_tree_lm import DEPTH, GAIN, LEAST, PRIOR, score_texts
 
 WORD = re.compile("[^\x20\x09-\x0d]+")
 
@@ -64,6 +66,54 @@ def test_a_likely_text_scores_higher(spark):
     assert score[900] > score[901] + 5
 
 
+def plain_tree_scores(texts):
+    """Every context counted on its own, and each symbol scored by the longest one that tells something new."""
+    held = lambda i: zlib.crc32(str(i).encode()) % 7 == 2
+    streams = {i: b"\0" * DEPTH + b"".join(w.encode() + b" " for w in WORD.findall(t or "")) + b"\0" for i, t in texts}
+    streams = {i: bytes(c + 32 if 65 <= c <= 90 else c for c in x) for i, x in streams.items()}
+    nexts = [defaultdict(Counter) for _ in range(DEPTH + 1)]
+    for i, x in streams.items():
+        for at in range(DEPTH, len(x)) if not held(i) else ():
+            for d in range(DEPTH + 1):
+                nexts[d][x[at - d : at]][x[at]] += 1
+    root = nexts[0][b""]
+
+    @lru_cache(maxsize=None)
+    def chance(context: bytes, symbol: int) -> float:
+        if not context:
+            return (root[symbol] + PRIOR / 256) / (root.total() + PRIOR)
+        seen, total = nexts[len(context)][context], nexts[len(context)][context].total()
+        own = lambda c: (seen[c] + PRIOR * chance(context[1:], c)) / (total + PRIOR)
+        gain = sum(n * math.log(own(c) / chance(context[1:], c)) for c, n in list(seen.items())) if total >= LEAST else 0
+        return own(symbol) if gain > GAIN else chance(context[1:], symbol)
+
+    return {i: sum(math.log10(chance(x[at - DEPTH : at], x[at])) for at in range(DEPTH, len(x))) for i, x in streams.items()}
+
+
+def test_tree_scores_match_plain_counts(spark):
+    """Made-up texts of a few words, copies, a null, an empty and an odd one."""
+    rng = random.Random(2)
+    words = "The cat sat on a mat while Ö 猫が座る dogs ran".split()
+    texts = [(i, " ".join(rng.choice(words) for _ in range(rng.randrange(40)))) for i in range(0, 3000, 29)]
+    texts += [(5000 + i, texts[7][1]) for i in range(40)] + [(9000, None), (9001, ""), (9002, "zzz \t qqq\n\nZZZ")]
+    expected = plain_tree_scores(texts)
+    got = {r.doc_id: r.score for r in score_texts(spark.createDataFrame(texts, "doc_id long, text string").repartition(3)).collect()}
+    assert got.keys() == expected.keys()
+    assert all(abs(got[i] - expected[i]) < 1e-4 * (1 + abs(expected[i])) for i in got)
+
+
+def test_a_context_counts_though_its_shorter_one_tells_nothing(spark):
+    """Each letter nearly always repeats the one two places back, so the last letter alone is no hint."""
+    rng, rows = random.Random(4), []
+    for i in range(300):
+        text = rng.choice(["ab", "aa", "bb", "ba"])
+        while len(text) < 60:
+            text += text[-2] if rng.random() < 0.95 else rng.choice("ab")
+        rows.append((i, text))
+    scored = score_texts(spark.createDataFrame(rows, "doc_id long, text string")).where("held_out").collect()
+    assert scored and sum(r.score for r in scored) / len(scored) / 60 > math.log10(0.7)
+
+
 def test_languages(spark):
     """Made-up sentences from a few words of each language."""
     own = {"en": "the cat and this dog with that house", "de": "der hund und das haus mit einer katze", "fr": "le chien et la maison avec une chatte"}
