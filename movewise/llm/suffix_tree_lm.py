@@ -15,6 +15,7 @@ are counted the same way.
 
 from __future__ import annotations
 
+import math
 import zlib
 from collections.abc import Callable, Iterator
 
@@ -25,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from movewise.llm.blocks import bucket_count, pack_blocks, through_table, to_buckets, unpack
-from movewise.llm.spans import LOWER, Texts, Words, binary_pieces, binary_values, texts_of, word_hashes, words_of
+from movewise.llm.spans import LOWER, Texts, Words, texts_of, word_hashes, words_of
 
 DEPTH = 6
 #: Depth of the contexts that every task knows.
@@ -37,6 +38,9 @@ GAIN = 8.0
 #: Weight of that state's distribution, in symbols.
 PRIOR = 4.0
 SYMBOLS = 256
+#: Scores travel as whole multiples of 1 / UNIT.
+UNIT = 100_000
+SUMS = ["doc_id", "held_out", "n_tokens", "n_known", "distinct", "logs", "score"]
 
 
 def held_out(ids: np.ndarray, folds: int, fold: int) -> np.ndarray:
@@ -141,37 +145,32 @@ def fit_crown(packed: DataFrame, folds: int, fold: int) -> tuple[np.ndarray, np.
 
 
 def by_bucket(runs: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    """The order that puts runs whose contexts end alike together, and each one's bucket in that order."""
-    ending = last_symbols(runs >> np.uint64(8), CROWN + 1)
-    bucket = to_buckets(ending * np.uint64(0x9E3779B97F4A7C15), buckets)
-    order = np.argsort(bucket, kind="stable")
-    return order, bucket[order]
-
-
-def send_runs(buckets: int, folds: int, fold: int) -> Callable[[pa.Table], pa.Table]:
-    def run(packed: pa.Table) -> pa.Table:
-        docs = unpack(packed["packed"])
-        runs, counts = counted_runs(docs, held_out(docs["doc_id"].to_numpy(), folds, fold))
-        order, bucket = by_bucket(runs, buckets)
-        bounds = np.concatenate([np.flatnonzero(np.diff(bucket, prepend=-1)), [len(bucket)]])
-        return pa.table([pa.array(bucket[bounds[:-1]], pa.int32()), pa.array(np.full(len(bounds) - 1, packed["block"][0].as_py()), pa.int64()),
-                         binary_pieces(runs[order], bounds), binary_pieces(counts[order].astype(np.uint32), bounds)], ["bucket", "block", "runs", "counts"])
-
-    return run
-
-
-def score_runs(crown: tuple[np.ndarray, np.ndarray]) -> Callable[[pa.Table], pa.Table]:
-    """Grow a bucket's branches, and answer each block with the log10 probabilities of its runs, in their order."""
-    def run(bucket: pa.Table) -> pa.Table:
-        sent, row = binary_values(bucket["runs"], np.uint64)
-        runs, place = np.unique(sent, return_inverse=True)
-        counts = np.bincount(place, binary_values(bucket["counts"], np.uint32)[0], len(runs))
-        chances = grow(runs, counts, DEPTH, CROWN, lambda short: crown[1][np.searchsorted(crown[0], short)])
-        bounds = np.concatenate([np.flatnonzero(np.diff(row, prepend=-1)), [len(row)]])
-        return pa.table([bucket["block"], bucket["bucket"], binary_pieces(np.log10(chances).astype(np.float32)[place], bounds)],
-                        ["block", "bucket", "scores"])
-
-    return run
+    """An order that puts runs whose contexts end alike together, and where each bucket begins in it."""
+    symbols = runs.astype(">u8").view(np.uint8).reshape(-1, 8)
+    recent_first = np.ascontiguousarray(symbols[:, [*range(DEPTH, 0, -1), 7, 0]]).view(">u8").ravel().astype(np.uint64)
+    order = np.argsort(recent_first)
+    bucket = to_buckets((last_symbols(runs >> np.uint64(8), CROWN + 1) * np.uint64(0x9E3779B97F4A7C15))[order], buckets)
+    order = order[np.argsort(bucket, kind="stable")]
+    return order, np.concatenate([[0], np.cumsum(np.bincount(bucket, minlength=buckets))])
+
+
+def squeezed(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """values[bounds[i]:bounds[i + 1]] as one compressed value each, all first bytes first, then all second ones."""
+    pieces = []
+    for lo, hi in zip(bounds[:-1], bounds[1:]):
+        planes = np.ascontiguousarray(values[lo:hi]).view(np.uint8).reshape(hi - lo, values.itemsize).T.tobytes()
+        pieces.append(int(hi - lo).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True) if planes else b"")
+    return pa.array(pieces, pa.binary())
+
+
+def unsqueezed(column: pa.ChunkedArray, kind: type) -> tuple[np.ndarray, np.ndarray]:
+    """All values of a squeezed column, and how many each row has."""
+    width, parts = np.dtype(kind).itemsize, [np.empty(0, kind)]
+    for piece in column.to_pylist():
+        n = int.from_bytes(piece[:8], "little")
+        planes = pa.decompress(piece[8:], n * width, "zstd", asbytes=True) if n else b""
+        parts.append(np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(width, n).T).view(kind).ravel())
+    return np.concatenate(parts), np.array([len(x) for x in parts[1:]], np.int64)
 
 
 def block_words(packed: pa.Table, folds: int, fold: int) -> tuple[pa.Table, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -187,54 +186,65 @@ def block_words(packed: pa.Table, folds: int, fold: int) -> tuple[pa.Table, np.n
     return docs, held, owner, np.concatenate(hashes), (~held[owner]).astype(np.int64)
 
 
-def send_words(buckets: int, folds: int, fold: int) -> Callable[[pa.Table], pa.Table]:
+def send_counts(buckets: int, folds: int, fold: int) -> Callable[[pa.Table], pa.Table]:
+    """A block's distinct words and symbol runs for each bucket, with their occurrences outside held-out texts."""
     def run(packed: pa.Table) -> pa.Table:
-        _, _, _, hashes, teaches = block_words(packed, folds, fold)
-        keys, counts = add_up(hashes, teaches)
-        bucket = to_buckets(keys, buckets)
-        bounds = np.concatenate([np.flatnonzero(np.diff(bucket, prepend=-1)), [len(bucket)]])
-        return pa.table([pa.array(bucket[bounds[:-1]], pa.int32()), pa.array(np.full(len(bounds) - 1, packed["block"][0].as_py()), pa.int64()),
-                         binary_pieces(keys, bounds), binary_pieces(counts, bounds)], ["bucket", "block", "words", "counts"])
+        docs, held, _, hashes, teaches = block_words(packed, folds, fold)
+        words, counts = add_up(hashes, teaches)
+        of_words = np.searchsorted(to_buckets(words, buckets), np.arange(buckets + 1))
+        runs, times = counted_runs(docs, held)
+        order, of_runs = by_bucket(runs, buckets)
+        return pa.table([pa.array(np.arange(buckets), pa.int32()), pa.array(np.full(buckets, packed["block"][0].as_py()), pa.int64()),
+                         squeezed(words, of_words), squeezed(counts.astype(np.uint32), of_words),
+                         squeezed(runs[order], of_runs), squeezed(times[order].astype(np.uint32), of_runs)],
+                        ["bucket", "block", "words", "counts", "runs", "times"])
+
+    return run
+
+
+def answer_blocks(crown: tuple[np.ndarray, np.ndarray]) -> Callable[[pa.Table], pa.Table]:
+    """For each block the corpus's counts of its words and the scores of its runs, in the order sent.
+
+    Scores are log10 probabilities in units of -1 / UNIT.  A row without block has the
+    bucket's tokens and distinct words.
+    """
+    def run(bucket: pa.Table) -> pa.Table:
+        words, sizes = unsqueezed(bucket["words"], np.uint64)
+        keys, place = np.unique(words, return_inverse=True)
+        totals = np.bincount(place, unsqueezed(bucket["counts"], np.uint32)[0], len(keys)).astype(np.int64)
+        runs, run_sizes = unsqueezed(bucket["runs"], np.uint64)
+        distinct, run_place = np.unique(runs, return_inverse=True)
+        times = np.bincount(run_place, unsqueezed(bucket["times"], np.uint32)[0], len(distinct))
+        chances = grow(distinct, times, DEPTH, CROWN, lambda short: crown[1][np.searchsorted(crown[0], short)])
+        scores = np.rint(-np.log10(chances) * UNIT).astype(np.uint32)
+        nothing = pa.nulls(len(bucket), pa.int64())
+        return pa.concat_tables([
+            pa.table({"block": bucket["block"], "bucket": bucket["bucket"],
+                      "counts": squeezed(totals[place], np.concatenate([[0], np.cumsum(sizes)])),
+                      "scores": squeezed(scores[run_place], np.concatenate([[0], np.cumsum(run_sizes)])), "tokens": nothing, "distinct": nothing}),
+            pa.table({"block": pa.nulls(1, pa.int64()), "bucket": bucket["bucket"][:1], "counts": pa.nulls(1, pa.binary()),
+                      "scores": pa.nulls(1, pa.binary()), "tokens": [int(totals.sum())], "distinct": [int((totals > 0).sum())]})])
 
     return run
 
 
-def count_words(bucket: pa.Table) -> pa.Table:
-    """For each block the counts that differ from its own; a row without block has the bucket's tokens and distinct words."""
-    words, row = binary_values(bucket["words"], np.uint64)
-    counts = binary_values(bucket["counts"], np.int64)[0]
-    keys, totals = add_up(words, counts)
-    all_counts = totals[np.searchsorted(keys, words)]
-    other = np.flatnonzero(all_counts != counts)
-    bounds = np.concatenate([np.flatnonzero(np.diff(row[other], prepend=-1)), [len(other)]])
-    blocks = bucket["block"].to_numpy()[row[other][bounds[:-1]]]
-    nothing = [None] * len(blocks)
-    return pa.concat_tables([
-        pa.table({"block": pa.array(blocks, pa.int64()), "words": binary_pieces(words[other], bounds), "counts": binary_pieces(all_counts[other], bounds),
-                  "tokens": pa.array(nothing, pa.int64()), "distinct": pa.array(nothing, pa.int64())}),
-        pa.table({"block": pa.array([None], pa.int64()), "words": pa.array([None], pa.binary()), "counts": pa.array([None], pa.binary()),
-                  "tokens": [int(totals.sum())], "distinct": [int((totals > 0).sum())]})])
-
-
-def score_block(buckets: int, tokens: int, distinct: int, ends: int, folds: int, fold: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+def score_block(buckets: int, folds: int, fold: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """Each document's sums over its words and symbols; the answers without block give one row without id."""
     def run(packed: pa.Table, back: pa.Table) -> pa.Table:
-        docs, held, owner, hashes, teaches = block_words(packed, folds, fold)
-        answers = back.filter(pc.is_valid(back["scores"])).sort_by("bucket")
-        back = back.filter(pc.is_valid(back["words"]))
-        keys, own = add_up(hashes, teaches)
-        counts = own.copy()
-        counts[np.searchsorted(keys, binary_values(back["words"], np.uint64)[0])] = binary_values(back["counts"], np.int64)[0]
-        seen = counts[np.searchsorted(keys, hashes)]
-        least = np.log10(tokens + distinct + 1)
-        score = np.zeros(len(docs))
-        slices = []
+        if not len(packed):
+            none = {name: pa.nulls(1, kind) for name, kind in (("doc_id", pa.int64()), ("held_out", pa.bool_()), ("n_known", pa.int64()), ("logs", pa.float64()), ("score", pa.float64()))}
+            return pa.table(none | {"n_tokens": [pc.sum(back["tokens"]).as_py()], "distinct": [pc.sum(back["distinct"]).as_py()]}).select(SUMS)
+        docs, held, owner, hashes, _ = block_words(packed, folds, fold)
+        back = back.sort_by("bucket")
+        seen = unsqueezed(back["counts"], np.int64)[0][np.unique(hashes, return_inverse=True)[1]]
+        score, slices = np.zeros(len(docs)), []
         for texts in texts_of(docs["text"]):
             runs, first = symbol_runs(texts, words_of(texts))
             unique, place = np.unique(runs, return_inverse=True)
             slices.append((texts.first, first, unique, place.astype(np.int32)))
-        known = np.unique(np.concatenate([x[2] for x in slices] or [np.empty(0, np.uint64)]))
+        known = np.unique(np.concatenate([x[2] for x in slices]))
         chances = np.empty(len(known))
-        chances[by_bucket(known, buckets)[0]] = binary_values(answers["scores"], np.float32)[0]
+        chances[by_bucket(known, buckets)[0]] = unsqueezed(back["scores"], np.uint32)[0] / -UNIT
         for start, first, unique, place in slices:
             score[start : start + len(first) - 1] = np.add.reduceat(chances[np.searchsorted(known, unique)][place], first[:-1])
         n = len(docs)
@@ -242,9 +252,9 @@ def score_block(buckets: int, tokens: int, distinct: int, ends: int, folds: int,
             "doc_id": docs["doc_id"],
             "held_out": held,
             "n_tokens": np.bincount(owner, minlength=n) + 1,
-            "n_known": np.bincount(owner, seen > 0, n).astype(np.int64) + (ends > 0),
-            "train_tokens": np.full(n, tokens),
-            "base_score": np.bincount(owner, np.log10(seen + 1) - least, n) + np.log10(ends + 1) - least,
+            "n_known": np.bincount(owner, seen > 0, n).astype(np.int64),
+            "distinct": pa.nulls(n, pa.int64()),
+            "logs": np.bincount(owner, np.log10(seen + 1), n),
             "score": score,
         })
 
@@ -259,20 +269,20 @@ def score_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", fol
     (the suffix tree).  A null text is empty and has its end only.  Rows without an id
     are left out; repeated rows are scored alike and count as often as they occur.
     """
-    packed, buckets = through_table(pack_blocks(docs, doc_id, text)), bucket_count(docs)
-    scores = packed.groupBy("block").applyInArrow(
-        send_runs(buckets, folds, fold), "bucket int, block long, runs binary, counts binary",
-    ).groupBy("bucket").applyInArrow(score_runs(fit_crown(packed, folds, fold)), "block long, bucket int, scores binary")
-    back = through_table(packed.groupBy("block").applyInArrow(
-        send_words(buckets, folds, fold), "bucket int, block long, words binary, counts binary",
-    ).groupBy("bucket").applyInArrow(count_words, "block long, words binary, counts binary, tokens long, distinct long"))
-    held = F.crc32(docs[doc_id].cast("string")) % folds == fold
-    ends = docs.where(docs[doc_id].isNotNull() & ~held).count()
-    words = back.agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("distinct"), F.lit(0))).first()
-    score = score_block(buckets, words[0] + ends, words[1] + (ends > 0), ends, folds, fold)
-    return packed.groupBy("block").cogroup(
-        back.where("block is not null").select("block", "words", "counts").unionByName(scores, allowMissingColumns=True).groupBy("block")).applyInArrow(
-        score, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
+    packed, buckets = pack_blocks(docs, doc_id, text), bucket_count(docs)
+    answers = packed.groupBy("block").applyInArrow(
+        send_counts(buckets, folds, fold), "bucket int, block long, words binary, counts binary, runs binary, times binary",
+    ).groupBy("bucket").applyInArrow(
+        answer_blocks(fit_crown(packed, folds, fold)), "block long, bucket int, counts binary, scores binary, tokens long, distinct long")
+    sums = through_table(packed.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
+        score_block(buckets, folds, fold), "doc_id long, held_out boolean, n_tokens long, n_known long, distinct long, logs double, score double"))
+    ends = docs.where(docs[doc_id].isNotNull() & (F.crc32(docs[doc_id].cast("string")) % folds != fold)).count()
+    words = sums.where("doc_id is null").agg(F.coalesce(F.sum("n_tokens"), F.lit(0)), F.coalesce(F.sum("distinct"), F.lit(0))).first()
+    tokens = words[0] + ends
+    least = math.log10(tokens + words[1] + (ends > 0) + 1)
+    return sums.where("doc_id is not null").select(
+        "doc_id", "held_out", "n_tokens", (F.col("n_known") + int(ends > 0)).alias("n_known"), F.lit(tokens).cast("long").alias("train_tokens"),
+        (F.col("logs") + math.log10(ends + 1) - F.col("n_tokens") * least).alias("base_score"), "score")
 
 
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
