@@ -48,8 +48,8 @@ def held_out(ids: np.ndarray, folds: int, fold: int) -> np.ndarray:
     return np.array([zlib.crc32(b"%d" % i) % folds == fold for i in ids.tolist()], bool)
 
 
-def symbol_runs(texts: Texts, words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """DEPTH + 1 symbols up to each symbol as one number, and where each text's begin.
+def symbol_runs(texts: Texts, words: Words, symbols: int = DEPTH + 1) -> tuple[np.ndarray, np.ndarray]:
+    """The last ``symbols`` symbols up to each symbol as one number, and where each text's begin.
 
     Every text starts after DEPTH end symbols and closes with one.
     """
@@ -57,12 +57,14 @@ def symbol_runs(texts: Texts, words: Words) -> tuple[np.ndarray, np.ndarray]:
     first = np.concatenate([[0], np.cumsum(sizes)])[words.first] + np.arange(len(texts) + 1) * (DEPTH + 1)
     stream = np.zeros(first[-1], np.uint64)
     to = np.cumsum(sizes) - sizes + words.text * (DEPTH + 1) + DEPTH
-    at = np.repeat(to - words.starts, sizes - 1) + np.flatnonzero(word_bytes(texts, words))
-    stream[at] = LOWER[texts.data][word_bytes(texts, words)]
+    own = np.flatnonzero(word_bytes(texts, words))
+    stream[np.repeat(to - words.starts, sizes - 1) + own] = LOWER[texts.data[own]]
     stream[to + sizes - 1] = 0x20
-    runs = stream[: len(stream) - DEPTH].copy()
-    for k in range(1, DEPTH + 1):
-        runs = (runs << np.uint64(8)) | stream[k : len(stream) - DEPTH + k]
+    oldest = DEPTH + 1 - symbols
+    runs = stream[oldest : len(stream) - DEPTH + oldest].copy()
+    for k in range(oldest + 1, DEPTH + 1):
+        runs <<= np.uint64(8)
+        runs |= stream[k : len(stream) - DEPTH + k]
     inside = np.ones(len(runs) + DEPTH, bool)
     inside[(first[1:, None] - np.arange(1, DEPTH + 1)).ravel()] = False
     return runs[inside[: len(runs)]], first - np.arange(len(texts) + 1) * DEPTH
@@ -91,7 +93,7 @@ def counted_runs(docs: pa.Table, held: np.ndarray, symbols: int = DEPTH + 1) ->
     keys, counts = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
     for own, teaches in ((~held, 1), (held, 0)):
         for texts in texts_of(docs["text"].filter(pa.array(own))):
-            k, n = np.unique(last_symbols(symbol_runs(texts, words_of(texts))[0], symbols), return_counts=True)
+            k, n = np.unique(symbol_runs(texts, words_of(texts), symbols)[0], return_counts=True)
             keys.append(k)
             counts.append(n * teaches)
     return add_up(np.concatenate(keys), np.concatenate(counts))
