@@ -6,6 +6,7 @@ import os
 import tempfile
 import uuid
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -166,3 +167,24 @@ def test_recommendations_do_not_depend_on_block_sizes(spark, tiny_dir):
     many_blocks = as_pandas(peers.recommend_batch(inp, sizes=matching.BlockSizes(signatures=300, areas=7)))
     assert len(one_block) > 0
     assert_same(many_blocks, one_block, digits=9)
+
+
+def test_areas_are_copied_for_few_chunks_of_signatures(spark):
+    signatures = spark.range(1000).selectExpr("cast(id as string) as sig_key", "id % 7 as _need", "1 as kmax")
+    areas = spark.range(50).selectExpr("cast(id as string) as fips")
+    seen = matching.blocked_top_candidates(
+        signatures, areas, lambda s, a: pd.DataFrame({"n": [len(a)]}), "n long", n_sigs=1_000_000, n_areas=50)
+    assert 50 <= seen.agg(F.sum("n")).first()[0] <= 64 * 50
+
+
+def test_a_signature_key_states_the_whole_signature(spark, tiny_dir):
+    inp = Inputs(spark, tiny_dir)
+    rows = matching.request_signatures(matches.with_defaults(inp.requests), inp.catalog, inp.medians).where(
+        F.forall("_feats", lambda f: f.isNotNull())).limit(200).collect()
+    for r in rows:
+        found = matching.read_signature("3" + r["sig_key"], inp.catalog)
+        # Labels are for the banded score, numbers for the live one.
+        assert (found["_feats"], found["_tlabel"], found["_tnum"]) == (r["_feats"], r["_tlabel"], None)
+    live = matching.request_signatures(inp.requests, inp.catalog, inp.medians, labels=False).where("size(picks) > 2").first()
+    assert matching.read_signature(live["sig_key"], inp.catalog)["_tnum"] == live["_tnum"]
+    assert set(matches.signature_requests(inp).columns) == {"request_id", "income", "k", "origin_fips", "sig_key", "_need"}
