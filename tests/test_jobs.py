@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import os
 import tempfile
+import time
 import uuid
+from pathlib import Path
 
 import pandas as pd
 import pytest
@@ -13,7 +15,7 @@ from pyspark.sql import functions as F
 from movewise.operators import economy, matching
 from movewise.plans import economy as economy_jobs
 from movewise.plans import intake, matches, peers
-from movewise.plans.common import Inputs
+from movewise.plans.common import Inputs, committed, result_path, write_result
 from movewise.plans.economy import build_economic_table_job, economic_table, merge_batches
 from movewise.sources import schemas
 from movewise.streaming import jobs as streams
@@ -188,3 +190,18 @@ def test_a_signature_key_states_the_whole_signature(spark, tiny_dir):
     live = matching.request_signatures(inp.requests, inp.catalog, inp.medians, labels=False).where("size(picks) > 2").first()
     assert matching.read_signature(live["sig_key"], inp.catalog)["_tnum"] == live["_tnum"]
     assert set(matches.signature_requests(inp).columns) == {"request_id", "income", "k", "origin_fips", "sig_key", "_need"}
+
+
+def test_a_written_result_leaves_no_shuffle_files(spark):
+    folders = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+
+    def files() -> set[str]:
+        return {f.name for folder in folders for f in Path(folder).rglob("shuffle_*.data")}
+
+    before = files()
+    assert write_result(spark, spark.range(1000).repartition(3, "id"), "shuffled").count() == 1000
+    for _ in range(50):
+        if not files() - before:
+            return
+        time.sleep(0.2)
+    assert files() <= before
