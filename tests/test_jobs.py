@@ -205,3 +205,12 @@ def test_a_written_result_leaves_no_shuffle_files(spark):
             return
         time.sleep(0.2)
     assert files() <= before
+
+
+def test_details_write_a_row_for_each_match(spark, tiny_dir):
+    tables = f"{result_path(spark, 'top_match_details')}/*"
+    before = set(committed(spark, tables))
+    lines = matches.top_match_details_job(spark, tiny_dir)
+    (written,) = set(committed(spark, tables)) - before
+    inp = Inputs(spark, tiny_dir)
+    assert spark.read.parquet(written).count() == matches.top_matches_batch(inp).count() == lines.where("position = 0").count() > 0
