@@ -214,3 +214,16 @@ def test_details_write_a_row_for_each_match(spark, tiny_dir):
     (written,) = set(committed(spark, tables)) - before
     inp = Inputs(spark, tiny_dir)
     assert spark.read.parquet(written).count() == matches.top_matches_batch(inp).count() == lines.where("position = 0").count() > 0
+
+
+def test_streamed_matches_equal_the_batch_and_land_short_requests(spark, tiny_dir):
+    # A path of its own, as a stream goes on where it stopped.
+    folder = f"{tempfile.mkdtemp(prefix='movewise-stream-')}/tables"
+    os.symlink(tiny_dir, folder)
+    for stream, batch, name in (
+        (streams.stream_top_matches, matches.top_matches_batch, "top_matches"),
+    ):
+        found = as_pandas(stream(spark, folder))
+        assert_same(found, as_pandas(batch(Inputs(spark, tiny_dir))), digits=9)
+        landed = spark.read.parquet(f"{streams.stream_paths(spark, name, folder)[0]}/_arrived/epoch=000000000")
+        assert "sig_key" in landed.columns and not {"picks", "targets"} & set(landed.columns)
