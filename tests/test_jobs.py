@@ -222,6 +222,7 @@ def test_streamed_matches_equal_the_batch_and_land_short_requests(spark, tiny_di
     os.symlink(tiny_dir, folder)
     for stream, batch, name in (
         (streams.stream_top_matches, matches.top_matches_batch, "top_matches"),
+        (streams.stream_recommendations, peers.recommend_batch, "recommendations"),
     ):
         found = as_pandas(stream(spark, folder))
         assert_same(found, as_pandas(batch(Inputs(spark, tiny_dir))), digits=9)
