@@ -199,12 +199,13 @@ def test_a_written_result_leaves_no_shuffle_files(spark):
         return {f.name for folder in folders for f in Path(folder).rglob("shuffle_*.data")}
 
     before = files()
-    assert write_result(spark, spark.range(1000).repartition(3, "id"), "shuffled").count() == 1000
-    for _ in range(50):
-        if not files() - before:
-            return
+    written = write_result(spark, spark.range(1000).repartition(3, "id"), "shuffled")
+    deadline = time.monotonic() + 10
+    while files() - before and time.monotonic() < deadline:
         time.sleep(0.2)
+    # Counting shuffles too, so it comes last.
     assert files() <= before
+    assert written.count() == 1000
 
 
 def test_details_write_a_row_for_each_match(spark, tiny_dir):
