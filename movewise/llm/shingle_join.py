@@ -29,6 +29,9 @@ SHINGLE = 5
 #: Links need 100 * shared >= PERCENT * all.
 PERCENT = 75
 KEYS = 48
+#: Groups of the points that documents meet with, for each one of ``point_width``.  Coarser points let so many unlike
+#: texts pass that they chain up clusters which grow faster than the corpus.
+FINER = 4
 #: Points in a node of the tree, and documents of a cluster that one task compares.
 NODE, PART = 16, 4096
 #: Sets keys apart from the hashes that they state.
@@ -118,11 +121,11 @@ def sketch(packed: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     tells.append((sums[first[1:]] - sums[first[:-1]]).view(np.int64))
                 owners, keys = group_keys(found, size, owner)
                 # At a set's own width, hashing keeps each count far below 255.
-                points = [point_of(found[a:b], point_width(b - a), np.uint8) for a, b in zip(first[:-1], first[1:])]
+                points = [point_of(found[a:b], FINER * point_width(b - a), np.uint8) for a, b in zip(first[:-1], first[1:])]
                 yield pa.RecordBatch.from_arrays([
                     docs["doc_id"].combine_chunks().slice(texts.first, len(texts)), pa.array(size), pa.array(tells[0]), pa.array(tells[1]),
                     binary_pieces(keys, np.searchsorted(owners, np.arange(len(texts) + 1))),
-                    pa.array([p.tobytes() for p in points], pa.binary()),
+                    pa.array([pa.compress(p.tobytes(), "zstd", asbytes=True) for p in points], pa.binary()),
                 ], ["doc_id", "size", "high", "low", "keys", "point"])
 
 
@@ -206,7 +209,7 @@ def possible_links(met: pa.Table) -> pa.Table:
     a, b = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
     for lo, hi in zip(bounds[:-1], bounds[1:]):
         rows = order[lo:hi]
-        points = [np.frombuffer(raw[int(r)].as_buffer(), np.uint8) for r in rows]
+        points = [np.frombuffer(pa.decompress(raw[int(r)].as_buffer(), FINER * point_width(size[r]), "zstd"), np.uint8) for r in rows]
         width = min(map(len, points))
         points = np.array([p.reshape(width, -1).sum(axis=1, dtype=np.uint16) for p in points])
         nodes, least = star_links(ids[rows], link_points(points, size[rows], lambda i, j: True))

@@ -6,11 +6,12 @@ import re
 
 import pyarrow as pa
 
+from movewise.llm.blocks import pack_blocks
 from movewise.llm.byte_dedup import remove_repeated_strings, stretches_of
 from movewise.llm.components import connect
 from movewise.llm.line_templates import drop_template_lines
 from movewise.llm.passage_dedup import remove_repeated_passages
-from movewise.llm.shingle_join import keep_one_of_each, link_documents
+from movewise.llm.shingle_join import SKETCH, keep_one_of_each, link_documents, possible_links, sketch
 from movewise.llm.spans import texts_of
 
 WORD = re.compile("[^\x20\x09-\x0d]+")
@@ -79,6 +80,15 @@ def test_similar_documents(docs, texts):
     assert {r.doc_id for r in kept.collect()} == {*component.values(), None}
 
 
+def test_texts_far_from_the_limit_do_not_chain_up(spark):
+    """Texts of made-up words that have 61 percent of all shingles in common with the next one, beside a shorter text."""
+    rows = [(i, " ".join(f"w{k}" for k in range(60 * i, 60 * i + 250))) for i in range(20)]
+    rows.append((20, " ".join(f"x{k}" for k in range(134))))
+    sketches = pack_blocks(spark.createDataFrame(rows, "doc_id long, text string")).mapInArrow(sketch, SKETCH).toArrow()
+    met = sketches.append_column("key", pa.array([1] * len(rows), pa.int64()))
+    assert possible_links(met).num_rows == 0
+
+
 def test_versions_of_a_growing_document(spark):
     """A made-up page saved again and again: only neighbouring versions are similar."""
     sizes = [100]
