@@ -30,9 +30,9 @@ from movewise.llm.distinct_tokens import Lists, runs, text_slices, tokenizer_of
 
 BLANK = 0x20
 #: Distinct stretches that are aligned together, and those that are encoded as one text.
-PORTION, TOGETHER = 20_000, 100
-#: Text of a block, in bytes.
-BLOCK = 4 << 20
+PORTION, TOGETHER = 5_000, 100
+#: Text of a block, in bytes.  Aligning it takes many times as much memory in each Python worker.
+BLOCK = 2 << 20
 #: Documents that are handed back to Spark at once.
 FEW_DOCS = 500
 #: First bytes after a blank that surely don't begin white space, so that a word begins there.

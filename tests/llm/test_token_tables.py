@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from movewise.llm.collocations import count_tiles, find_phrases
-from movewise.llm.token_alignment import Pair, align_tokens, byte_letters
+from movewise.llm.token_alignment import BLOCK_SCHEMA, Pair, _align_blocks, align_tokens, byte_letters
 from movewise.llm.token_files import read_tokens, token_windows, write_tokens
 
 #: Texts made up for the tests: marks, blanks of all kinds and strings that look like special tokens.
@@ -98,6 +98,13 @@ def test_aligned_tokens_match_byte_by_byte(spark, docs, most_sent):
     assert found == plain_alignment(rows, files)
 
 
+def test_long_texts_are_aligned_apart(spark):
+    """Two texts of 1.5 MB are too much for the memory of one step."""
+    pair = Pair.load(tokenizer_path("byte_bpe_50k.json"), tokenizer_path("piece_bpe_32k.model"))
+    made = spark.createDataFrame([(1, "some words " * 140_000), (2, "other words " * 130_000)], "doc_id long, text string")
+    assert made.coalesce(1).mapInArrow(_align_blocks(pair), BLOCK_SCHEMA).count() == 2
+
+
 def test_aligned_tokens_of_no_documents(no_docs):
     files = tokenizer_path("byte_bpe_50k.json"), tokenizer_path("piece_bpe_32k.model")
     assert align_tokens(no_docs, Pair.load(*files)).count() == 0
