@@ -15,6 +15,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from movewise.functions.shuffles import shuffles_removed
+
 #: Document ids in a block.
 BLOCK_IDS = 1024
 #: Documents for each bucket of hashes.
@@ -32,10 +34,12 @@ def new_path(spark: SparkSession) -> str:
 def through_table(df: DataFrame) -> DataFrame:
     """``df`` written to the folder that the cluster shares, and read back.
 
-    That cuts the lineage: an executor lost later costs only its own tasks.
+    That cuts the lineage: an executor lost later costs only its own tasks, and the
+    shuffle files of the finished step are removed.
     """
     spark, path = df.sparkSession, new_path(df.sparkSession)
-    df.write.parquet(path)
+    with shuffles_removed(spark):
+        df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -5,7 +5,9 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -13,6 +15,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from movewise.llm.blocks import through_table
 from movewise.llm.collocations import count_tiles, find_phrases
 from movewise.llm.token_alignment import BLOCK_SCHEMA, Pair, _align_blocks, align_tokens, byte_letters
 from movewise.llm.token_files import read_tokens, token_windows, write_tokens
@@ -142,6 +145,22 @@ def test_phrases_match_plain_counts(spark, texts, top):
     assert sorted(map(tuple, found.collect())) == plain_phrases(rows, 10, 50, top)
 
 
+def test_finished_steps_leave_no_shuffle_files(spark):
+    folders = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+
+    def files() -> set[str]:
+        return {f.name for folder in folders for f in Path(folder).rglob("shuffle_*.data")}
+
+    before = files()
+    written = through_table(spark.range(1000).repartition(3, "id"))
+    deadline = time.monotonic() + 10
+    while files() - before and time.monotonic() < deadline:
+        time.sleep(0.2)
+    # Counting shuffles too, so it comes last.
+    assert files() <= before
+    assert written.count() == 1000
+
+
 def test_phrases_of_no_documents(spark):
     assert find_phrases(spark.createDataFrame([], "text string, lang string")).count() == 0
     assert find_phrases(spark.createDataFrame([(None, None), ("one two", "en")], "text string, lang string")).count() == 0
