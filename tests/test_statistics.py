@@ -86,6 +86,21 @@ def test_exact_quantiles_by_hand(spark):
     assert got["c"] == [5.0] * 5
 
 
+def test_nearest_group_takes_few_distances():
+    r = np.random.default_rng(5)
+    points, groups = r.normal(size=(6000, 4)), r.integers(0, 150, 6000)
+    points[10:20], groups[5999] = points[10], 150
+    distances = grouping.GroupDistances(points, groups, 151)
+    got = distances.nearest(points, groups)
+    assert distances.measured < 6000 * 6000 / 8
+    apart = np.sqrt(((points[:300, None] - points) ** 2).sum(-1))
+    means = np.stack([apart[:, groups == g].mean(axis=1) for g in range(151)], axis=1)
+    assert distances.total(points[:300], groups[:300]) == pytest.approx(means[range(300), groups[:300]] * np.bincount(groups)[groups[:300]])
+    means[range(300), groups[:300]] = np.inf
+    assert got[:300] == pytest.approx(means.min(axis=1))
+    assert np.isinf(grouping.GroupDistances(points[:9], np.zeros(9, int), 1).nearest(points[:9], np.zeros(9, int))).all()
+
+
 def test_centred_silhouette_by_hand(spark):
     """Points 0 and 2 against 10: mean squared distances 4 and 100, then 4 and 64; a lone point counts 0."""
     df = spark.createDataFrame([("a", 0.0, "x"), ("b", 2.0, "x"), ("c", 10.0, "y")], "fips string, v double, g string")
