@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from movewise.llm.blocks import bucket_count, pack_blocks, through_table, to_buckets, unpack
-from movewise.llm.spans import LOWER, Texts, Words, texts_of, word_hashes, words_of
+from movewise.llm.spans import BYTE_CODES, LOWER, Texts, Words, texts_of, word_hashes, words_of
 
 DEPTH = 6
 #: Depth of the contexts that every task knows.
@@ -38,6 +38,8 @@ GAIN = 8.0
 #: Weight of that state's distribution, in symbols.
 PRIOR = 4.0
 SYMBOLS = 256
+#: Numbers looked up at once, few enough for the processor's cache.
+LOOKUPS = 1 << 15
 #: Scores travel as whole multiples of 1 / UNIT.
 UNIT = 100_000
 SUMS = ["doc_id", "held_out", "n_tokens", "n_known", "distinct", "logs", "score"]
@@ -55,19 +57,18 @@ def symbol_runs(texts: Texts, words: Words, symbols: int = DEPTH + 1) -> tuple[n
     """
     sizes = words.ends - words.starts + 1
     first = np.concatenate([[0], np.cumsum(sizes)])[words.first] + np.arange(len(texts) + 1) * (DEPTH + 1)
-    stream = np.zeros(first[-1], np.uint64)
-    to = np.cumsum(sizes) - sizes + words.text * (DEPTH + 1) + DEPTH
-    own = np.flatnonzero(word_bytes(texts, words))
-    stream[np.repeat(to - words.starts, sizes - 1) + own] = LOWER[texts.data[own]]
-    stream[to + sizes - 1] = 0x20
-    oldest = DEPTH + 1 - symbols
-    runs = stream[oldest : len(stream) - DEPTH + oldest].copy()
-    for k in range(oldest + 1, DEPTH + 1):
-        runs <<= np.uint64(8)
-        runs |= stream[k : len(stream) - DEPTH + k]
-    inside = np.ones(len(runs) + DEPTH, bool)
+    blanks = np.cumsum(sizes) - 1 + words.text * (DEPTH + 1) + DEPTH
+    ends = (first[:-1, None] + np.arange(DEPTH)).ravel()
+    letters = np.ones(first[-1], bool)
+    letters[blanks] = letters[ends] = letters[first[1:] - 1] = False
+    stream = np.zeros(first[-1] + 8, np.uint8)
+    stream[blanks] = 0x20
+    stream[: first[-1]][letters] = LOWER[texts.data[word_bytes(texts, words)]]
+    # The eight bytes from each place on, as one number without the last of them.
+    runs = np.ndarray(max(0, first[-1] - DEPTH), ">u8", stream, strides=(1,)).astype(np.uint64) >> np.uint64(8)
+    inside = np.ones(first[-1], bool)
     inside[(first[1:, None] - np.arange(1, DEPTH + 1)).ravel()] = False
-    return runs[inside[: len(runs)]], first - np.arange(len(texts) + 1) * DEPTH
+    return last_symbols(runs[inside[: len(runs)]], symbols), first - np.arange(len(texts) + 1) * DEPTH
 
 
 def word_bytes(texts: Texts, words: Words) -> np.ndarray:
@@ -84,6 +85,42 @@ def add_up(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return keys[order][first], np.add.reduceat(counts[order], first) if len(first) else counts[:0]
 
 
+def distinct(keys: np.ndarray) -> np.ndarray:
+    """The distinct keys, ascending; sorting finds them faster than NumPy's hash table."""
+    keys = np.sort(keys)
+    return keys[np.flatnonzero(np.diff(keys, prepend=~keys[:1]))]
+
+
+class NumberTable:
+    """Finds the value of each of many numbers, in a few steps for all of them.
+
+    Every key has a slot, which holds its value too.  Keys that lose theirs to another one go to a further table.
+    """
+
+    def __init__(self, keys: np.ndarray, values: np.ndarray):
+        self.kind, self.tables = values.dtype, []
+        entries = np.column_stack([keys, values.view(np.uint64)])
+        while len(entries):
+            bits = len(entries).bit_length()
+            factor, shift = BYTE_CODES[len(self.tables) % 256] | np.uint64(1), np.uint64(64 - bits)
+            slots, table = entries[:, 0] * factor >> shift, np.zeros((1 << bits, 2), np.uint64)
+            table[slots] = entries
+            self.tables.append((factor, shift, table))
+            entries = entries[table[slots, 0] != entries[:, 0]]
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """The value of each key; all must be in the table."""
+        out = np.empty(len(keys), np.uint64)
+        for lo in range(0, len(keys), LOOKUPS):
+            part, rest = keys[lo : lo + LOOKUPS], np.arange(lo, min(lo + LOOKUPS, len(keys)))
+            for factor, shift, table in self.tables:
+                found = table.take((part * factor >> shift).astype(np.int64), axis=0)
+                out[rest] = found[:, 1]
+                lost = np.flatnonzero(found[:, 0] != part)
+                part, rest = part[lost], rest[lost]
+        return out.view(self.kind)
+
+
 def last_symbols(runs: np.ndarray, n: int) -> np.ndarray:
     return runs & np.uint64((1 << 8 * n) - 1)
 
@@ -93,8 +130,10 @@ def counted_runs(docs: pa.Table, held: np.ndarray, symbols: int = DEPTH + 1) ->
     keys, counts = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
     for own, teaches in ((~held, 1), (held, 0)):
         for texts in texts_of(docs["text"].filter(pa.array(own))):
-            k, n = np.unique(symbol_runs(texts, words_of(texts), symbols)[0], return_counts=True)
-            keys.append(k)
+            runs = symbol_runs(texts, words_of(texts), symbols)[0]
+            # Short runs are sorted as short numbers, which is faster.
+            k, n = np.unique(runs.astype(np.uint32) if symbols <= 4 else runs, return_counts=True)
+            keys.append(k.astype(np.uint64))
             counts.append(n * teaches)
     return add_up(np.concatenate(keys), np.concatenate(counts))
 
@@ -152,7 +191,7 @@ def by_bucket(runs: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
     recent_first = np.ascontiguousarray(symbols[:, [*range(DEPTH, 0, -1), 7, 0]]).view(">u8").ravel().astype(np.uint64)
     order = np.argsort(recent_first)
     bucket = to_buckets((last_symbols(runs >> np.uint64(8), CROWN + 1) * np.uint64(0x9E3779B97F4A7C15))[order], buckets)
-    order = order[np.argsort(bucket, kind="stable")]
+    order = order[np.argsort(bucket.astype(np.min_scalar_type(buckets)), kind="stable")]
     return order, np.concatenate([[0], np.cumsum(np.bincount(bucket, minlength=buckets))])
 
 
@@ -238,17 +277,14 @@ def score_block(buckets: int, folds: int, fold: int) -> Callable[[pa.Table, pa.T
             return pa.table(none | {"n_tokens": [pc.sum(back["tokens"]).as_py()], "distinct": [pc.sum(back["distinct"]).as_py()]}).select(SUMS)
         docs, held, owner, hashes, _ = block_words(packed, folds, fold)
         back = back.sort_by("bucket")
-        seen = unsqueezed(back["counts"], np.int64)[0][np.unique(hashes, return_inverse=True)[1]]
-        score, slices = np.zeros(len(docs)), []
+        seen = NumberTable(distinct(hashes), unsqueezed(back["counts"], np.int64)[0]).find(hashes)
+        known = distinct(np.concatenate([distinct(symbol_runs(texts, words_of(texts))[0]) for texts in texts_of(docs["text"])]))
+        chances = NumberTable(known[by_bucket(known, buckets)[0]], unsqueezed(back["scores"], np.uint32)[0] / -UNIT)
+        score = np.zeros(len(docs))
         for texts in texts_of(docs["text"]):
+            # Taken anew, as they are eight times as large as their texts.
             runs, first = symbol_runs(texts, words_of(texts))
-            unique, place = np.unique(runs, return_inverse=True)
-            slices.append((texts.first, first, unique, place.astype(np.int32)))
-        known = np.unique(np.concatenate([x[2] for x in slices]))
-        chances = np.empty(len(known))
-        chances[by_bucket(known, buckets)[0]] = unsqueezed(back["scores"], np.uint32)[0] / -UNIT
-        for start, first, unique, place in slices:
-            score[start : start + len(first) - 1] = np.add.reduceat(chances[np.searchsorted(known, unique)][place], first[:-1])
+            score[texts.first : texts.first + len(texts)] = np.add.reduceat(chances.find(runs), first[:-1])
         n = len(docs)
         return pa.table({
             "doc_id": docs["doc_id"],

@@ -10,9 +10,11 @@ import zlib
 from collections import Counter, defaultdict
 from functools import lru_cache
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from movewise.llm import suffix_tree_lm
 from movewise.llm.decontamination import find_leaks
 from movewise.llm.language_id import fit_languages, predict_languages
 from movewise.llm.piece_sampling import decode_texts, document_pieces, encode_texts, load_pieces
@@ -145,3 +147,15 @@ def test_benchmark_items_are_found(spark, docs):
 def test_empty_tables(no_docs, pieces):
     assert score_texts(no_docs).count() == 0
     assert encode_texts(no_docs, pieces).count() == 0
+
+
+def test_number_table_finds_every_key():
+    r = np.random.default_rng(7)
+    keys = suffix_tree_lm.distinct(np.concatenate([r.integers(0, 1 << 56, 70_000, dtype=np.uint64), np.arange(3000, dtype=np.uint64)]))
+    assert (keys == np.unique(keys)).all()
+    values = r.random(len(keys))
+    wanted = r.integers(0, len(keys), 200_000)
+    table = suffix_tree_lm.NumberTable(keys, values)
+    assert (table.find(keys[wanted]) == values[wanted]).all()
+    assert (table.find(keys[:1]) == values[:1]).all() and not len(table.find(keys[:0]))
+    assert not len(suffix_tree_lm.NumberTable(keys[:0], values[:0]).find(keys[:0]))
